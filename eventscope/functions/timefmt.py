@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventscope.functions.arith import floor_div
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -22,7 +24,7 @@ def utc_hour(ts: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
@@ -49,4 +51,6 @@ def java_timestamp_text(ts: Column) -> Column:
     micros = F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_SECOND))
     digits = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), "0+$", "")
     fraction = F.when(micros == 0, F.lit("0")).otherwise(digits)
-    return F.concat(utc_text(ts, "yyyy-MM-dd HH:mm:ss"), F.lit("."), fraction)
+    # Java prints years past 9999 without the sign that Spark's formatter adds.
+    wall = F.regexp_replace(utc_text(ts, "yyyy-MM-dd HH:mm:ss"), r"^\+", "")
+    return F.concat(wall, F.lit("."), fraction)

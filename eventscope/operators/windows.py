@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventscope.functions.arith import floor_div
 from eventscope.functions.timefmt import MICROS_PER_SECOND
 
 _UNITS = {
@@ -43,7 +44,7 @@ def step_counts(
     events: DataFrame, ts: str, keys: Sequence[str], slide_us: int, count_col: str = "cnt"
 ) -> DataFrame:
     """Count events per key and slide step ``floor(ts / slide)``."""
-    step = F.floor(F.unix_micros(F.col(ts)) / F.lit(slide_us)).alias("step")
+    step = floor_div(F.unix_micros(F.col(ts)), slide_us).alias("step")
     return (
         events.where(F.col(ts).isNotNull())
         .groupBy(*keys, step)

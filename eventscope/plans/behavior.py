@@ -130,7 +130,7 @@ def feed_lateness_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: messages, valid lines, lines over a minute late, largest lag."""
     parsed = ingest.parse_behavior(behavior_feed(spark, data_dir))
     lag_seconds = F.when(
-        F.col("ts").isNotNull(), seconds_between(F.col("kafka_ts"), F.col("ts"))
+        F.col("valid") & F.col("ts").isNotNull(), seconds_between(F.col("kafka_ts"), F.col("ts"))
     ).when(
         # An event time beyond the timestamp range: plain double arithmetic.
         F.col("valid"),
