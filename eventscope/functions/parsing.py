@@ -18,13 +18,26 @@ INTEGER_TEXT = r"^-?[0-9]+\z"
 LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 
+# Shape of a usable behaviour line: integer fields 0, 1, 2 and 4 (any width), any
+# field 3 without commas, then a comma or the end of the line.
+BEHAVIOR_LINE_SHAPE = r"^-?[0-9]+,-?[0-9]+,-?[0-9]+,[^,]*,-?[0-9]+(,|\z)"
+
+# Shape of a usable access-log line: at least seven space-separated fields, field 3
+# a dd/MM/yyyy:HH:mm:ss time.
+ACCESS_LINE_SHAPE = (
+    r"^[^ ]* [^ ]* [^ ]* [0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [^ ]* [^ ]* [^ ]*( |\z)"
+)
+
 # Largest |epoch seconds| whose microsecond value still fits a signed 64-bit long.
 MAX_EPOCH_SECONDS = 9_223_372_036_854
 
 
-def fields(text: Column, sep: str) -> Column:
-    """Split ``text`` on the literal ``sep``, keeping empty and trailing fields."""
-    return F.split(text, _quote(sep), -1)
+def fields(text: Column, sep: str, limit: int = -1) -> Column:
+    """Split ``text`` on the literal ``sep``, keeping empty and trailing fields.
+
+    With ``limit > 0`` the last element holds the unsplit rest of the text.
+    """
+    return F.split(text, _quote(sep), limit)
 
 
 def field(parts: Column, index: int) -> Column:

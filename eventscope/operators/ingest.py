@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventscope.functions.parsing import (
+    ACCESS_LINE_SHAPE,
+    BEHAVIOR_LINE_SHAPE,
     epoch_seconds_to_ts,
     field,
     fields,
     parse_log_time,
-    strict_int,
-    strict_long,
 )
 
 BEHAVIOR_COLUMNS = [
@@ -31,69 +31,94 @@ BEHAVIOR_COLUMNS = [
 REQUEST_COLUMNS = ["log_file", "line_no", "ip", "user_id", "ts", "method", "url"]
 
 
+def fence(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Materialise ``columns`` once per row before any later filter runs on them.
+
+    Filters are normally pushed below projections by substituting the projected
+    expressions, which would re-run an expensive parse inside the filter for each
+    reference. Passing the row through a one-element ``inline`` keeps the parsed
+    values as plain columns, so the parse runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 # ---------------------------------------------------------------------------
 # Behaviour topic: "user_id,item_id,category_id,behavior,epoch_seconds[,extra...]"
 # ---------------------------------------------------------------------------
 
+FEED_COLUMNS = ["kafka_partition", "kafka_offset", "kafka_ts", "line"]
+PARSED_BEHAVIOR = ["user_id", "item_id", "category_id", "behavior", "epoch_seconds", "ts", "valid"]
+
 
-def parse_behavior(feed: DataFrame, line: str = "line") -> DataFrame:
-    """Add the typed behaviour fields and a ``valid`` flag to every message.
+def parse_behavior(feed: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+    """Typed behaviour fields and a ``valid`` flag for every message.
 
     A line is valid when it is not null, has at least five comma-separated fields
     (extra ones are ignored), fields 0, 1 and 4 are plain 64-bit integers and
-    field 2 a plain 32-bit integer. Field 3 is kept verbatim, even when empty.
+    field 2 a plain 32-bit integer ("plain": digits with an optional leading '-',
+    nothing else). Field 3 is kept verbatim, even when empty. One regular
+    expression checks the shape of the whole line; the casts then only reject
+    numbers too large for their type. Returns ``keep`` (default: the feed's
+    columns) followed by the parsed columns.
     """
-    parts = fields(F.col(line), ",")
-    user_id = strict_long(field(parts, 0))
-    item_id = strict_long(field(parts, 1))
-    category_id = strict_int(field(parts, 2))
-    seconds = strict_long(field(parts, 4))
-    valid = (
-        F.col(line).isNotNull()
-        & (F.size(parts) >= 5)
-        & user_id.isNotNull()
-        & item_id.isNotNull()
-        & category_id.isNotNull()
-        & seconds.isNotNull()
-    )
-    return feed.select(
-        "*",
+    keep = list(FEED_COLUMNS if keep is None else keep)
+    text = F.col(line)
+    shape = F.coalesce(text.rlike(BEHAVIOR_LINE_SHAPE), F.lit(False))
+    parts = fields(text, ",", 6)
+    user_id = F.when(shape, field(parts, 0).try_cast("bigint"))
+    item_id = F.when(shape, field(parts, 1).try_cast("bigint"))
+    category_id = F.when(shape, field(parts, 2).try_cast("int"))
+    seconds = F.when(shape, field(parts, 4).try_cast("bigint"))
+    parsed = feed.select(
+        *keep,
         user_id.alias("user_id"),
         item_id.alias("item_id"),
         category_id.alias("category_id"),
-        field(parts, 3).alias("behavior"),
+        F.when(shape, field(parts, 3)).alias("behavior"),
         seconds.alias("epoch_seconds"),
-        epoch_seconds_to_ts(seconds).alias("ts"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+    ).select(
+        *keep,
+        "user_id",
+        "item_id",
+        "category_id",
+        "behavior",
+        "epoch_seconds",
+        epoch_seconds_to_ts(F.col("epoch_seconds")).alias("ts"),
+        (
+            F.col("user_id").isNotNull()
+            & F.col("item_id").isNotNull()
+            & F.col("category_id").isNotNull()
+            & F.col("epoch_seconds").isNotNull()
+        ).alias("valid"),
     )
+    return fence(parsed, keep + PARSED_BEHAVIOR)
 
 
 def behavior_events(feed: DataFrame) -> DataFrame:
     """Typed events of every valid message, repeated lines at other offsets included."""
-    return parse_behavior(feed).where("valid").select(*BEHAVIOR_COLUMNS)
+    keep = ["kafka_partition", "kafka_offset"]
+    return parse_behavior(feed, keep).where("valid").select(*BEHAVIOR_COLUMNS)
 
 
 def behavior_quarantine(feed: DataFrame) -> DataFrame:
     """Messages that are not valid behaviour lines, with their position and verbatim text."""
-    return (
-        parse_behavior(feed)
-        .where(~F.col("valid"))
-        .select("kafka_partition", "kafka_offset", "kafka_ts", "line")
-    )
+    return parse_behavior(feed).where(~F.col("valid")).select(*FEED_COLUMNS)
 
 
-def behavior_of(feed: DataFrame, code: str) -> DataFrame:
+def behavior_of(feed: DataFrame, code: str, keep: list[str] | None = None) -> DataFrame:
     """Valid events whose behaviour is exactly ``code`` (case and white space matter).
 
-    A cheap substring test on the raw line (",code,") runs before the split: every
-    line whose field 3 equals ``code`` contains it, so nothing is lost and most
-    other lines are dropped before parsing.
+    A cheap substring test on the raw line (",code,") runs before the parse:
+    every line whose field 3 equals ``code`` contains it, so nothing is lost and
+    most other lines are dropped before parsing. ``keep`` lists feed columns to
+    carry along (default: partition and offset).
     """
+    keep = ["kafka_partition", "kafka_offset"] if keep is None else keep
     marker = f",{code},"
     return (
-        parse_behavior(feed.where(F.col("line").contains(marker)))
+        parse_behavior(feed.where(F.col("line").contains(marker)), keep)
         .where(F.col("valid") & (F.col("behavior") == code))
-        .select(*BEHAVIOR_COLUMNS)
+        .select(*keep, *BEHAVIOR_COLUMNS[2:])
     )
 
 
@@ -106,29 +131,34 @@ def page_views(feed: DataFrame) -> DataFrame:
 # Access log: "ip user - dd/MM/yyyy:HH:mm:ss zone METHOD url"
 # ---------------------------------------------------------------------------
 
+LOG_COLUMNS = ["log_file", "line_no", "line"]
+PARSED_REQUEST = ["ip", "user_id", "ts", "hour_field", "method", "url", "valid"]
 
-def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add the typed request fields and a ``valid`` flag to every log line.
+
+def parse_access_log(lines: DataFrame, keep: list[str] | None = None, line: str = "line") -> DataFrame:
+    """Typed request fields and a ``valid`` flag for every log line.
 
     Lines are split on single spaces keeping empty fields. A line is valid when it
     has at least seven fields and field 3 is exactly ``dd/MM/yyyy:HH:mm:ss`` naming
     a real date and time. The zone in field 4 is not applied: ``ts`` is field 3 as
     UTC. ``hour_field`` keeps the written hour for clock-quirk variants.
     """
-    parts = fields(F.col(line), " ")
+    keep = list(LOG_COLUMNS if keep is None else keep)
+    text = F.col(line)
+    shape = F.coalesce(text.rlike(ACCESS_LINE_SHAPE), F.lit(False))
+    parts = fields(text, " ", 8)
     time_text = field(parts, 3)
-    ts = parse_log_time(time_text)
-    valid = (F.size(parts) >= 7) & ts.isNotNull()
-    return lines.select(
-        "*",
-        field(parts, 0).alias("ip"),
-        field(parts, 1).alias("user_id"),
-        ts.alias("ts"),
-        F.substring(time_text, 12, 2).alias("hour_field"),
-        field(parts, 5).alias("method"),
-        field(parts, 6).alias("url"),
-        F.coalesce(valid, F.lit(False)).alias("valid"),
+    parsed = lines.select(
+        *keep,
+        F.when(shape, field(parts, 0)).alias("ip"),
+        F.when(shape, field(parts, 1)).alias("user_id"),
+        F.when(shape, parse_log_time(time_text)).alias("ts"),
+        F.when(shape, F.substring(time_text, 12, 2)).alias("hour_field"),
+        F.when(shape, field(parts, 5)).alias("method"),
+        F.when(shape, field(parts, 6)).alias("url"),
     )
+    parsed = parsed.withColumn("valid", F.col("ts").isNotNull())
+    return fence(parsed, keep + PARSED_REQUEST)
 
 
 def access_requests(lines: DataFrame, *extra: str) -> DataFrame:
@@ -140,7 +170,7 @@ def access_requests(lines: DataFrame, *extra: str) -> DataFrame:
     map side first, so a heavily repeated line cannot overload one task.
     """
     return (
-        parse_access_log(lines)
+        parse_access_log(lines, ["log_file", "line_no"])
         .where("valid")
         .select(*REQUEST_COLUMNS, *extra)
         .dropDuplicates(["log_file", "line_no"])
@@ -152,7 +182,7 @@ def access_quarantine(lines: DataFrame) -> DataFrame:
     return (
         parse_access_log(lines)
         .where(~F.col("valid"))
-        .select("log_file", "line_no", "line")
+        .select(*LOG_COLUMNS)
         .dropDuplicates(["log_file", "line_no"])
     )
 

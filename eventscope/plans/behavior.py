@@ -128,7 +128,7 @@ def daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_lateness_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: messages, valid lines, lines over a minute late, largest lag."""
-    parsed = ingest.parse_behavior(behavior_feed(spark, data_dir))
+    parsed = ingest.parse_behavior(behavior_feed(spark, data_dir), ["kafka_ts"])
     lag_seconds = F.when(
         F.col("valid") & F.col("ts").isNotNull(), seconds_between(F.col("kafka_ts"), F.col("ts"))
     ).when(

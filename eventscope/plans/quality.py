@@ -11,7 +11,7 @@ from eventscope.sources.tables import access_log_lines, behavior_feed
 
 def ingest_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, valid and invalid lines of both line feeds, and the behaviour feed's page views."""
-    feed = ingest.parse_behavior(behavior_feed(spark, data_dir))
+    feed = ingest.parse_behavior(behavior_feed(spark, data_dir), [])
     behavior = feed.agg(
         F.lit("behavior_feed").alias("source"),
         F.count(F.lit(1)).alias("rows"),
@@ -19,7 +19,7 @@ def ingest_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("valid") & (F.col("behavior") == "pv")).alias("page_views"),
     )
     lines = (
-        ingest.parse_access_log(access_log_lines(spark, data_dir))
+        ingest.parse_access_log(access_log_lines(spark, data_dir), ["log_file", "line_no"])
         .select("log_file", "line_no", "valid")
         .dropDuplicates(["log_file", "line_no"])
     )
