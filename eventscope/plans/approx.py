@@ -10,9 +10,10 @@ from eventscope.operators import ingest
 from eventscope.operators.sketches import approx_distinct, approx_top_n_per_window
 from eventscope.sources.tables import access_log_lines, behavior_feed
 
-# Relative standard deviation of the distinct-count sketches. 1% keeps 99% of
-# estimates within about 3%, well inside a 5% tolerance.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketches: 2% selects 4096
+# HyperLogLog++ registers (about 3 KB per group), which keeps 99% of estimates
+# within 5%; small groups are counted almost exactly by its linear-counting range.
+DISTINCT_RSD = 0.02
 
 
 def hot_items_approx(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -61,8 +61,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the raw feeds with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one of the raw feeds with its declared schema.
+
+    A scan can have fewer splits than the cluster has cores (a small table stored
+    as one row group); such a scan is spread round-robin over the default
+    parallelism so that line parsing does not run in a single task. Large tables
+    already have many splits and are read as they are.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def behavior_feed(spark: SparkSession, data_dir: str) -> DataFrame:
