@@ -75,6 +75,14 @@ def approx_top_n_per_window(
     return ranked.select("window_start", "window_end", "rank", key, count_col)
 
 
-def approx_distinct(col: str, rsd: float = 0.01):
-    """HyperLogLog++ distinct count (relative standard deviation ``rsd``)."""
-    return F.approx_count_distinct(col, rsd)
+def approx_distinct(col: str, lg_k: int = 12):
+    """Distinct count from a mergeable HLL sketch with ``2 ** lg_k`` registers.
+
+    The sketch (Apache DataSketches HLL) keeps exact hash coupons while a group
+    is small and only switches to registers as it grows, so the many small
+    groups of a fine-grained grouping cost a few bytes each and count almost
+    exactly, while large groups have a relative standard error of about
+    ``1.04 / sqrt(2 ** lg_k)``. The sketches merge on the map side before the
+    shuffle, so a hot group never gathers its raw values in one place.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

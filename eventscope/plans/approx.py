@@ -10,10 +10,10 @@ from eventscope.operators import ingest
 from eventscope.operators.sketches import approx_distinct, approx_top_n_per_window
 from eventscope.sources.tables import access_log_lines, behavior_feed
 
-# Relative standard deviation of the distinct-count sketches: 2% selects 4096
-# HyperLogLog++ registers (about 3 KB per group), which keeps 99% of estimates
-# within 5%; small groups are counted almost exactly by its linear-counting range.
-DISTINCT_RSD = 0.02
+# Size of the distinct-count sketches (log2 of the HLL register count): 2^12
+# registers give a relative standard error near 1.6%, so 99% of estimates fall
+# within 5%; small groups stay in the sketch's exact list mode.
+DISTINCT_LG_K = 12
 
 
 def hot_items_approx(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -32,7 +32,7 @@ def distinct_viewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct viewers of each item per UTC day."""
     views = ingest.page_views(behavior_feed(spark, data_dir)).where(F.col("ts").isNotNull())
     return views.groupBy("item_id", utc_date(F.col("ts")).alias("day")).agg(
-        approx_distinct("user_id", DISTINCT_RSD).alias("est_viewers")
+        approx_distinct("user_id", DISTINCT_LG_K).alias("est_viewers")
     )
 
 
@@ -41,5 +41,5 @@ def distinct_clients_hourly_approx(spark: SparkSession, data_dir: str) -> DataFr
     requests = ingest.access_requests(access_log_lines(spark, data_dir))
     return requests.groupBy(utc_hour(F.col("ts")).alias("hour"), "url").agg(
         F.count(F.lit(1)).alias("requests"),
-        approx_distinct("ip", DISTINCT_RSD).alias("est_clients"),
+        approx_distinct("ip", DISTINCT_LG_K).alias("est_clients"),
     )
