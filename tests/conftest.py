@@ -48,8 +48,10 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+    if not session.sparkContext.getCheckpointDir():
+        folder = os.path.join(scratch, "checkpoints")
+        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
