@@ -164,16 +164,17 @@ def parse_access_log(lines: DataFrame, keep: list[str] | None = None, line: str
 def access_requests(lines: DataFrame, *extra: str) -> DataFrame:
     """Typed requests, one per distinct (log_file, line_no) with a valid line.
 
-    Rows shipped twice are exact copies, so de-duplicating on the key is enough.
-    The parse runs before the de-duplication so that only the narrow typed row,
-    not the raw line, crosses the shuffle; copies of one line are combined on the
-    map side first, so a heavily repeated line cannot overload one task.
+    Rows shipped twice are exact copies (same file, line number and text), so a
+    ``distinct`` over the typed row keeps one per key. It runs as a hash aggregate
+    with map-side combining, so a heavily repeated line cannot overload one task.
+    The parse runs first so that only the narrow typed row, not the raw line,
+    crosses the shuffle.
     """
     return (
         parse_access_log(lines, ["log_file", "line_no"])
         .where("valid")
         .select(*REQUEST_COLUMNS, *extra)
-        .dropDuplicates(["log_file", "line_no"])
+        .distinct()
     )
 
 
@@ -183,7 +184,7 @@ def access_quarantine(lines: DataFrame) -> DataFrame:
         parse_access_log(lines)
         .where(~F.col("valid"))
         .select(*LOG_COLUMNS)
-        .dropDuplicates(["log_file", "line_no"])
+        .distinct()
     )
 
 

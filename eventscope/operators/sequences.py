@@ -30,12 +30,16 @@ BUCKET = "_bucket"
 
 
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` value where rows sharing it are exact copies.
+    """Keep one row per ``key`` value where rows sharing ``key`` are exact copies.
 
-    This is an aggregate with map-side combining, so even a row delivered a great
-    many times collapses before the shuffle.
+    Because copies are identical, a ``distinct`` over the row is the same as one
+    row per key; unlike keeping the first row per key it runs as a hash aggregate
+    (no sort), with map-side combining, so even a row delivered a great many times
+    collapses before the shuffle. ``key`` documents which column identifies a row.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column")
+    return df.distinct()
 
 
 def with_time_buckets(
@@ -152,19 +156,20 @@ def followed_by(
     is_target: Column,
     bucket_s: int = 86_400,
 ) -> DataFrame:
-    """For every anchor event, the first target event after it for the same key.
+    """For every anchor event, the time of the first target event after it, same key.
 
     Order is ``(time, seq)``; "after" is strict, so a target with an equal time
     but a lower ``seq`` comes before the anchor. One target may follow several
-    anchors. Returns the anchor rows with ``next_time_s`` and ``next_seq`` (null
-    when no target follows).
+    anchors. Returns the anchor rows with ``next_time_s`` (null when no target
+    follows). Only times are aggregated, so every step is a hash aggregate or a
+    running ``min`` over a long.
     """
-    target = F.when(is_target, F.struct(F.col(time_s).alias("t"), F.col(seq).alias("s")))
+    target_time = F.when(is_target, F.col(time_s))
     rows = (
         events.where(is_anchor | is_target)
         .withColumn(BUCKET, floor_div(F.col(time_s), bucket_s))
         .withColumn("_anchor", F.coalesce(is_anchor, F.lit(False)))
-        .withColumn("_target", target)
+        .withColumn("_target", target_time)
     )
     # Within a bucket: min over all later rows, scanning the bucket backwards.
     later_rows = (
@@ -173,7 +178,9 @@ def followed_by(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     in_bucket = rows.withColumn("_in_bucket", F.min("_target").over(later_rows))
-    # Across buckets: first target of each later bucket of the key.
+    # Across buckets: the first target of every later bucket of the key. The
+    # per-bucket table has one row per (key, bucket), so even a hot key's suffix
+    # scan is bounded by its time span.
     per_bucket = rows.groupBy(key, BUCKET).agg(F.min("_target").alias("_first"))
     later_buckets = (
         Window.partitionBy(key)
@@ -184,11 +191,9 @@ def followed_by(
         key, BUCKET, F.min("_first").over(later_buckets).alias("_later")
     )
     anchors = in_bucket.where("_anchor").join(suffix, [key, BUCKET], "left")
-    found = F.coalesce(F.col("_in_bucket"), F.col("_later"))
     return anchors.select(
-        *[c for c in events.columns],
-        found["t"].alias("next_time_s"),
-        found["s"].alias("next_seq"),
+        *events.columns,
+        F.coalesce(F.col("_in_bucket"), F.col("_later")).alias("next_time_s"),
     )
 
 
@@ -207,15 +212,19 @@ def first_before(
     per-key first anchor is a partial aggregate; joining it back is a plain
     equi-join that adaptive execution splits when one key is heavily skewed.
     """
+    anchors = events.where(is_anchor)
+    first_time = anchors.groupBy(key).agg(F.min(time_s).alias("_t"))
+    # The lowest seq among the anchors at the first time (a hash aggregate again).
     first = (
-        events.where(is_anchor)
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col(time_s).alias("t"), F.col(seq).alias("s"))).alias("_first"))
+        anchors.join(first_time, key)
+        .where(F.col(time_s) == F.col("_t"))
+        .groupBy(key, "_t")
+        .agg(F.min(seq).alias("_s"))
     )
     targets = events.where(is_target).join(first, key, "left")
-    own = F.struct(F.col(time_s).alias("t"), F.col(seq).alias("s"))
+    before = (F.col("_t") < F.col(time_s)) | ((F.col("_t") == F.col(time_s)) & (F.col("_s") < F.col(seq)))
     return targets.select(
         *events.columns,
-        F.col("_first").isNotNull().alias("has_anchor"),
-        F.coalesce(F.col("_first") < own, F.lit(False)).alias("anchored"),
+        F.col("_t").isNotNull().alias("has_anchor"),
+        F.coalesce(before, F.lit(False)).alias("anchored"),
     )

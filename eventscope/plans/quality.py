@@ -21,7 +21,7 @@ def ingest_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = (
         ingest.parse_access_log(access_log_lines(spark, data_dir), ["log_file", "line_no"])
         .select("log_file", "line_no", "valid")
-        .dropDuplicates(["log_file", "line_no"])
+        .distinct()
     )
     access = lines.agg(
         F.lit("access_log_lines").alias("source"),

@@ -84,12 +84,12 @@ def test_followed_by_matches_brute_force(spark, events, bucket):
         for i, r in enumerate(seq):
             if r["kind"] == "create":
                 nxt = next((p for p in seq[i + 1:] if p["kind"] == "pay"), None)
-                want[(k, r["seq"], nxt and nxt["t"], nxt and nxt["seq"])] += 1
+                want[(k, r["seq"], nxt and nxt["t"])] += 1
     kind = F.col("kind")
     got = seq_ops.followed_by(
         _df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay", bucket_s=bucket
     )
-    assert Counter(tuple(r) for r in got.select("k", "event_seq", "next_time_s", "next_seq").collect()) == want
+    assert Counter(tuple(r) for r in got.select("k", "event_seq", "next_time_s").collect()) == want
 
 
 @SETTINGS
