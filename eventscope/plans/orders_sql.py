@@ -33,6 +33,11 @@ WITH {_OUTCOMES}
 SELECT order_id, create_seq, create_time, deadline, pay_time FROM outcomes WHERE status = 'timeout'
 """
 
+ORDER_SUCCESSES_SQL = f"""
+WITH {_OUTCOMES}
+SELECT order_id, create_seq, create_time, deadline, pay_time FROM outcomes WHERE status = 'success'
+"""
+
 LATE_PAYMENTS_SQL = f"""
 WITH {_OUTCOMES}
 SELECT order_id, create_seq, create_time, pay_time, pt - ct AS delay_seconds
