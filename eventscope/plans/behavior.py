@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from eventscope.functions.timefmt import MICROS_PER_SECOND, seconds_between, utc_date, utc_hour
 from eventscope.operators import ingest
 from eventscope.operators.report import ranking_report
-from eventscope.operators.topn import top_n_per_window
-from eventscope.operators.windows import sliding_counts
+from eventscope.operators.windows import sliding_counts, top_n_sliding
 from eventscope.sources.tables import behavior_feed
 
 
@@ -43,11 +42,7 @@ def ranked_behavior(
     Columns: ``window_start, window_end, [partition_by...], rank, key, count_col``.
     """
     events = ingest.behavior_of(feed, code)
-    counts = sliding_counts(events, "ts", [*partition_by, key], size, slide, count_col)
-    ranked = top_n_per_window(counts, key, count_col, n, ("window_end", *partition_by))
-    return ranked.select(
-        "window_start", "window_end", *partition_by, "rank", key, count_col
-    )
+    return top_n_sliding(events, "ts", key, size, slide, n, count_col, partition_by)
 
 
 def hot_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from eventscope.functions.timefmt import utc_hour
 from eventscope.operators import ingest
 from eventscope.operators.report import ranking_report
-from eventscope.operators.topn import top_n_per_window
-from eventscope.operators.windows import sliding_counts
+from eventscope.operators.windows import sliding_counts, top_n_sliding
 from eventscope.sources.tables import access_log_lines
 
 
@@ -39,9 +38,7 @@ def ranked_requests(
     requests = ingest.access_requests(lines, "hour_field")
     if event_time is not None:
         requests = requests.withColumn("ts", event_time)
-    counts = sliding_counts(requests, "ts", [key], size, slide, "request_count")
-    ranked = top_n_per_window(counts, key, "request_count", n)
-    return ranked.select("window_start", "window_end", "rank", key, "request_count")
+    return top_n_sliding(requests, "ts", key, size, slide, n, "request_count")
 
 
 def top_traffic_ip(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

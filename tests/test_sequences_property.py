@@ -105,3 +105,32 @@ def test_first_before_matches_brute_force(spark, events):
     kind = F.col("kind")
     got = seq_ops.first_before(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay")
     assert Counter(tuple(r) for r in got.select("k", "event_seq", "has_anchor", "anchored").collect()) == want
+
+
+WINDOW_EVENTS = st.lists(
+    st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(0, 400)), min_size=1, max_size=120
+)
+
+
+@SETTINGS
+@given(events=WINDOW_EVENTS, n=st.integers(1, 3))
+def test_pruned_top_n_equals_plain_and_brute_force(spark, events, n):
+    from eventscope.operators.windows import top_n_sliding
+
+    df = spark.createDataFrame(events, "k long, g long, s long").select(
+        "k", "g", F.timestamp_seconds("s").alias("ts")
+    )
+    # Brute force: windows of 60 s every 10 s, ranked by count desc then key.
+    counts = {}
+    for k, g, s in events:
+        for end in range((s // 10 + 1) * 10, (s // 10 + 7) * 10, 10):
+            counts[(g, end, k)] = counts.get((g, end, k), 0) + 1
+    want = Counter()
+    for (g, end) in {(g, e) for g, e, _ in counts}:
+        ranked = sorted(((-c, k) for (gg, e, k), c in counts.items() if (gg, e) == (g, end)))[:n]
+        for r, (c, k) in enumerate(ranked, 1):
+            want[(end, g, r, k, -c)] += 1
+    for prune in (False, True):
+        got = top_n_sliding(df, "ts", "k", "60 seconds", "10 seconds", n, "c", ["g"], prune=prune)
+        rows = got.select(F.unix_seconds("window_end"), "g", "rank", "k", "c").collect()
+        assert Counter(tuple(r) for r in rows) == want
