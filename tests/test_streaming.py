@@ -31,6 +31,7 @@ def _run(start, spark, folder, table, out, ck):
 
 
 def _burst_logins():
+    """Made-up login attempts: bursts of failures for three accounts."""
     rows, seq = [], 0
     for user, base in ((1, 1000), (2, 1003), (7, 1100)):
         for j, kind in enumerate(["fail", "fail", "success", "fail", "fail", "fail", "fail", "success"]):
