@@ -28,6 +28,14 @@ from eventscope.functions.arith import floor_div
 HOME = "_home"
 BUCKET = "_bucket"
 
+# Time bucket of the look-around operators. One minute keeps even a key holding a
+# third of all events to a small slice per task (a week has 10,080 buckets), while
+# the copies made for a 2 s or 10 s horizon stay a small fraction of the rows.
+DEFAULT_BUCKET_S = 60
+# Bucket of followed-by, which copies nothing: its per-(key, bucket) summary grows
+# with the number of buckets, so these are coarser.
+FOLLOW_BUCKET_S = 600
+
 
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key`` value where rows sharing ``key`` are exact copies.
@@ -67,7 +75,7 @@ def timer_drain_groups(
     seq: str,
     first_fields: Sequence[str],
     gap_s: int = 2,
-    bucket_s: int = 3_600,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Group events the way a per-key event-time timer of ``gap_s`` drains a buffer.
 
@@ -112,7 +120,7 @@ def strict_then_repeat(
     times: int = 4,
     within_s: int = 10,
     carry: Sequence[str] = (),
-    bucket_s: int = 3_600,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """Match ``a`` hit, then the very next event ``b`` also a hit, then more hits.
 
@@ -154,7 +162,7 @@ def followed_by(
     seq: str,
     is_anchor: Column,
     is_target: Column,
-    bucket_s: int = 86_400,
+    bucket_s: int = FOLLOW_BUCKET_S,
 ) -> DataFrame:
     """For every anchor event, the time of the first target event after it, same key.
 
