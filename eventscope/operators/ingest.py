@@ -122,9 +122,9 @@ def behavior_of(feed: DataFrame, code: str, keep: list[str] | None = None) -> Da
     )
 
 
-def page_views(feed: DataFrame) -> DataFrame:
-    """Valid events whose behaviour is exactly ``pv``."""
-    return behavior_of(feed, "pv")
+def page_views(feed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Valid events whose behaviour is exactly ``pv``; ``keep`` as in :func:`behavior_of`."""
+    return behavior_of(feed, "pv", keep)
 
 
 # ---------------------------------------------------------------------------

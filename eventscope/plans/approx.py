@@ -18,7 +18,7 @@ DISTINCT_LG_K = 12
 
 def hot_items_approx(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Hot items per 1-hour window every 5 minutes, estimated within 0.5% of the window's views."""
-    views = ingest.page_views(behavior_feed(spark, data_dir))
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[])
     return approx_top_n_per_window(views, "ts", "item_id", "1 hour", "5 minutes", n)
 
 
@@ -30,7 +30,7 @@ def top_traffic_ip_approx(spark: SparkSession, data_dir: str, n: int = 3) -> Dat
 
 def distinct_viewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct viewers of each item per UTC day."""
-    views = ingest.page_views(behavior_feed(spark, data_dir)).where(F.col("ts").isNotNull())
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[]).where(F.col("ts").isNotNull())
     return views.groupBy("item_id", utc_date(F.col("ts")).alias("day")).agg(
         approx_distinct("user_id", DISTINCT_LG_K).alias("est_viewers")
     )

@@ -41,7 +41,7 @@ def ranked_behavior(
 
     Columns: ``window_start, window_end, [partition_by...], rank, key, count_col``.
     """
-    events = ingest.behavior_of(feed, code)
+    events = ingest.behavior_of(feed, code, keep=[])
     return top_n_sliding(events, "ts", key, size, slide, n, count_col, partition_by)
 
 
@@ -85,13 +85,13 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of every item in every 1-hour window sliding by 5 minutes."""
-    views = ingest.page_views(behavior_feed(spark, data_dir))
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[])
     return sliding_counts(views, "ts", ["item_id"], "1 hour", "5 minutes", "view_count")
 
 
 def item_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of every item per UTC clock hour."""
-    views = ingest.page_views(behavior_feed(spark, data_dir))
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[])
     return views.groupBy("item_id", utc_hour(F.col("ts")).alias("hour")).agg(
         F.count(F.lit(1)).alias("view_count")
     )
@@ -103,7 +103,8 @@ BEHAVIOR_CODES = ["pv", "cart", "fav", "buy"]
 
 def item_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and UTC hour, the number of views, cart adds, favourites and purchases."""
-    events = ingest.behavior_events(behavior_feed(spark, data_dir)).where(
+    parsed = ingest.parse_behavior(behavior_feed(spark, data_dir), keep=[]).where("valid")
+    events = parsed.where(
         F.col("behavior").isin(BEHAVIOR_CODES) & F.col("ts").isNotNull()
     )
     return events.groupBy("item_id", utc_hour(F.col("ts")).alias("hour")).agg(
@@ -113,7 +114,7 @@ def item_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day with views: distinct viewers, views and distinct items viewed."""
-    views = ingest.page_views(behavior_feed(spark, data_dir)).where(F.col("ts").isNotNull())
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[]).where(F.col("ts").isNotNull())
     return views.groupBy(utc_date(F.col("ts")).alias("day")).agg(
         F.count_distinct("user_id").alias("viewers"),
         F.count(F.lit(1)).alias("views"),

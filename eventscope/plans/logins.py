@@ -110,7 +110,10 @@ def consecutive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_fail_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: attempts, failures, successes, other outcomes and the failure rate."""
     rows = dedupe_copies(
-        login_events(spark, data_dir).where(F.col("event_time").isNotNull()), "event_seq"
+        login_events(spark, data_dir)
+        .where(F.col("event_time").isNotNull())
+        .select("event_seq", "event_type", "event_time"),
+        "event_seq",
     )
     t = F.col("event_type")
     return (
