@@ -52,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return root
+
+
+def start_console(stream: DataFrame, output_mode: str = "append", rows: int = 20, **trigger):
+    """Print a stream's rows as they are produced (for watching a job, not for storage)."""
+    writer = (
+        stream.writeStream.format("console")
+        .outputMode(output_mode)
+        .option("numRows", rows)
+        .option("truncate", "false")
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
