@@ -161,19 +161,21 @@ def parse_access_log(lines: DataFrame, keep: list[str] | None = None, line: str
     return fence(parsed, keep + PARSED_REQUEST)
 
 
-def access_requests(lines: DataFrame, *extra: str) -> DataFrame:
+def access_requests(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Typed requests, one per distinct (log_file, line_no) with a valid line.
 
     Rows shipped twice are exact copies (same file, line number and text), so a
-    ``distinct`` over the typed row keeps one per key. It runs as a hash aggregate
-    with map-side combining, so a heavily repeated line cannot overload one task.
-    The parse runs first so that only the narrow typed row, not the raw line,
-    crosses the shuffle.
+    ``distinct`` over the key and any typed columns keeps one row per key. It runs
+    as a hash aggregate with map-side combining, so a heavily repeated line cannot
+    overload one task. Only the key and ``columns`` (default: every request
+    column) cross the shuffle; the raw line, whose query string can run to
+    kilobytes, never does.
     """
+    wanted = [c for c in (columns or REQUEST_COLUMNS) if c not in ("log_file", "line_no")]
     return (
         parse_access_log(lines, ["log_file", "line_no"])
         .where("valid")
-        .select(*REQUEST_COLUMNS, *extra)
+        .select("log_file", "line_no", *wanted)
         .distinct()
     )
 

@@ -24,7 +24,7 @@ def hot_items_approx(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
 
 def top_traffic_ip_approx(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Top client IPs per 1-minute window every 5 seconds, within 0.5% of the window's requests."""
-    requests = ingest.access_requests(access_log_lines(spark, data_dir))
+    requests = ingest.access_requests(access_log_lines(spark, data_dir), ["ip", "ts"])
     return approx_top_n_per_window(requests, "ts", "ip", "1 minute", "5 seconds", n)
 
 
@@ -38,7 +38,7 @@ def distinct_viewers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_clients_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour and URL: exact requests and approximate distinct client IPs."""
-    requests = ingest.access_requests(access_log_lines(spark, data_dir))
+    requests = ingest.access_requests(access_log_lines(spark, data_dir), ["ip", "url", "ts"])
     return requests.groupBy(utc_hour(F.col("ts")).alias("hour"), "url").agg(
         F.count(F.lit(1)).alias("requests"),
         approx_distinct("ip", DISTINCT_LG_K).alias("est_clients"),

@@ -35,7 +35,7 @@ def ranked_requests(
     ``event_time`` overrides the request time (e.g. a clock-quirk correction) and
     may use the parsed columns ``ts`` and ``hour_field``.
     """
-    requests = ingest.access_requests(lines, "hour_field")
+    requests = ingest.access_requests(lines, [key, "ts", "hour_field"])
     if event_time is not None:
         requests = requests.withColumn("ts", event_time)
     return top_n_sliding(requests, "ts", key, size, slide, n, "request_count")
@@ -70,13 +70,13 @@ def top_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of every client IP in every 1-minute window sliding by 5 seconds."""
-    requests = ingest.access_requests(access_log_lines(spark, data_dir))
+    requests = ingest.access_requests(access_log_lines(spark, data_dir), ["ip", "ts"])
     return sliding_counts(requests, "ts", ["ip"], "1 minute", "5 seconds", "request_count")
 
 
 def url_hits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per URL and method per UTC clock hour."""
-    requests = ingest.access_requests(access_log_lines(spark, data_dir))
+    requests = ingest.access_requests(access_log_lines(spark, data_dir), ["url", "method", "ts"])
     return requests.groupBy(utc_hour(F.col("ts")).alias("hour"), "url", "method").agg(
         F.count(F.lit(1)).alias("request_count")
     )
