@@ -48,7 +48,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder")
     return root
