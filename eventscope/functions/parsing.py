@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One or more ASCII digits with an optional leading minus, and nothing else.
-# ``\z`` anchors at the true end of input (``$`` would also accept a trailing newline).
-INTEGER_TEXT = r"^-?[0-9]+\z"
+# Patterns below anchor with ``\z``, the true end of input (``$`` would also
+# accept a trailing newline).
 
 # dd/MM/yyyy:HH:mm:ss with two-digit fields and a four-digit year.
 LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -45,16 +44,6 @@ def field(parts: Column, index: int) -> Column:
     return F.get(parts, index)
 
 
-def strict_long(text: Column) -> Column:
-    """``text`` as a 64-bit integer when it is plain decimal digits (optional '-'), else null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
-
-
-def strict_int(text: Column) -> Column:
-    """``text`` as a 32-bit integer when it is plain decimal digits (optional '-'), else null."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
-
-
 def epoch_seconds_to_ts(seconds: Column) -> Column:
     """Epoch seconds to a timestamp; null when the instant is outside the timestamp range."""
     return F.when(

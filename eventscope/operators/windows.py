@@ -92,13 +92,6 @@ def sliding_counts(
     )
 
 
-def tumbling_counts(
-    events: DataFrame, ts: str, keys: Sequence[str], size: str, count_col: str = "cnt"
-) -> DataFrame:
-    """Count events per key and tumbling window (``slide == size``)."""
-    return sliding_counts(events, ts, keys, size, size, count_col)
-
-
 # Inputs above this estimated size use the pruned top-N plan.
 PRUNE_MIN_BYTES = 1 << 30
 

@@ -54,11 +54,6 @@ def _utc(seconds) -> pd.Series:
     return pd.to_datetime(pd.Series(seconds, dtype="float64"), unit="s", utc=True)
 
 
-def _buffer(state) -> pd.DataFrame:
-    rows = list(state.get()) if state.exists() else []
-    return pd.DataFrame(rows, columns=None) if rows else pd.DataFrame()
-
-
 def _fresh(rows: Iterator[pd.DataFrame], columns: list[str], watermark_ms: int) -> pd.DataFrame:
     """Concatenate a key's new rows, dropping those behind the watermark."""
     frames = [pdf[columns] for pdf in rows]
