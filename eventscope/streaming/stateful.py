@@ -290,7 +290,9 @@ def _run(
     trigger: dict | None,
 ) -> StreamingQuery:
     spark = events.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Per-key list state and timers need the RocksDB state store.
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     results = events.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=schema,
