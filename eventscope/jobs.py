@@ -26,6 +26,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "item_views_hourly": behavior.item_views_hourly,
     "item_behavior_counts": behavior.item_behavior_counts,
     "daily_viewers": behavior.daily_viewers,
+    "category_funnel_daily": behavior.category_funnel_daily,
     "page_view_events": behavior.page_view_events,
     "ingest_behavior_lines": behavior.ingest_behavior_lines,
     "behavior_quarantine": behavior.behavior_quarantine,

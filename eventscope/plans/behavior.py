@@ -146,3 +146,19 @@ def feed_lateness_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("lag_seconds").alias("max_lag_seconds"),
         )
     )
+
+
+def category_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC day: views, cart adds, favourites, purchases and purchases per view.
+
+    Counts every valid record with one of the four behaviour codes (exact match);
+    ``buy_per_view`` is null for a day without views.
+    """
+    parsed = ingest.parse_behavior(behavior_feed(spark, data_dir), keep=[]).where("valid")
+    events = parsed.where(F.col("behavior").isin(BEHAVIOR_CODES) & F.col("ts").isNotNull())
+    counts = events.groupBy("category_id", utc_date(F.col("ts")).alias("day")).agg(
+        *[F.count_if(F.col("behavior") == c).alias(c) for c in BEHAVIOR_CODES]
+    )
+    return counts.withColumn(
+        "buy_per_view", F.when(F.col("pv") > 0, F.col("buy") / F.col("pv"))
+    )

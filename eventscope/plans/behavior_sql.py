@@ -167,3 +167,14 @@ PUBLISH_BEHAVIOR_FEED_SQL = """
 SELECT 'test' AS topic, CAST(NULL AS BLOB) AS key, encode(line) AS value
 FROM behavior_feed WHERE line IS NOT NULL
 """
+
+CATEGORY_FUNNEL_DAILY_SQL = f"""
+WITH {_PARSED},
+c AS (SELECT category_id, CAST(ts AS DATE) AS day,
+             count(*) FILTER (WHERE behavior = 'pv') AS pv,
+             count(*) FILTER (WHERE behavior = 'cart') AS cart,
+             count(*) FILTER (WHERE behavior = 'fav') AS fav,
+             count(*) FILTER (WHERE behavior = 'buy') AS buy
+      FROM events WHERE behavior IN ('pv', 'cart', 'fav', 'buy') AND ts IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN pv > 0 THEN buy / pv END AS buy_per_view FROM c
+"""

@@ -15,7 +15,7 @@ GLOBAL_TOTALS = {"ingest_line_quality"}
 LINE_ONLY = {
     "hot_items", "hot_items_daily", "hot_items_by_buys", "hot_categories", "hot_items_per_category",
     "top_users_by_views", "item_view_counts", "item_views_hourly", "item_behavior_counts",
-    "daily_viewers", "hot_items_approx", "distinct_viewers_approx", "publish_behavior_feed",
+    "daily_viewers", "category_funnel_daily", "hot_items_approx", "distinct_viewers_approx", "publish_behavior_feed",
 }
 
 
