@@ -94,10 +94,27 @@ def parse_behavior(feed: DataFrame, keep: list[str] | None = None, line: str = "
     return fence(parsed, keep + PARSED_BEHAVIOR)
 
 
-def behavior_events(feed: DataFrame) -> DataFrame:
-    """Typed events of every valid message, repeated lines at other offsets included."""
-    keep = ["kafka_partition", "kafka_offset"]
-    return parse_behavior(feed, keep).where("valid").select(*BEHAVIOR_COLUMNS)
+def _checked(parsed: DataFrame, on_error: str, what: str) -> DataFrame:
+    """Keep valid rows; with ``on_error="fail"`` the job stops at the first invalid one."""
+    if on_error == "fail":
+        message = F.concat(F.lit(f"malformed {what}: "), F.coalesce(F.col("line"), F.lit("<null>")))
+        return parsed.where(F.when(F.col("valid"), F.lit(True)).otherwise(F.raise_error(message)))
+    if on_error != "skip":
+        raise ValueError("on_error must be 'skip' or 'fail'")
+    return parsed.where("valid")
+
+
+def behavior_events(feed: DataFrame, on_error: str = "skip") -> DataFrame:
+    """Typed events of every valid message, repeated lines at other offsets included.
+
+    Invalid messages are skipped (they belong in :func:`behavior_quarantine`), or
+    with ``on_error="fail"`` the job fails on the first one, naming it.
+    """
+    keep = ["kafka_partition", "kafka_offset", "line"] if on_error == "fail" else [
+        "kafka_partition",
+        "kafka_offset",
+    ]
+    return _checked(parse_behavior(feed, keep), on_error, "behaviour line").select(*BEHAVIOR_COLUMNS)
 
 
 def behavior_quarantine(feed: DataFrame) -> DataFrame:
@@ -161,7 +178,9 @@ def parse_access_log(lines: DataFrame, keep: list[str] | None = None, line: str
     return fence(parsed, keep + PARSED_REQUEST)
 
 
-def access_requests(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def access_requests(
+    lines: DataFrame, columns: list[str] | None = None, on_error: str = "skip"
+) -> DataFrame:
     """Typed requests, one per distinct (log_file, line_no) with a valid line.
 
     Rows shipped twice are exact copies (same file, line number and text), so a
@@ -169,12 +188,12 @@ def access_requests(lines: DataFrame, columns: list[str] | None = None) -> DataF
     as a hash aggregate with map-side combining, so a heavily repeated line cannot
     overload one task. Only the key and ``columns`` (default: every request
     column) cross the shuffle; the raw line, whose query string can run to
-    kilobytes, never does.
+    kilobytes, never does. ``on_error`` is as in :func:`behavior_events`.
     """
     wanted = [c for c in (columns or REQUEST_COLUMNS) if c not in ("log_file", "line_no")]
+    keep = ["log_file", "line_no", "line"] if on_error == "fail" else ["log_file", "line_no"]
     return (
-        parse_access_log(lines, ["log_file", "line_no"])
-        .where("valid")
+        _checked(parse_access_log(lines, keep), on_error, "log line")
         .select("log_file", "line_no", *wanted)
         .distinct()
     )

@@ -221,3 +221,15 @@ def test_order_outcome_edges(spark, events, expected):
     rows = [(1, "create" if e[0] == "C" else "pay", 1000 + int(e[1:])) for e in events.split()]
     got = orders.order_outcomes_from(_orders(spark, rows)).orderBy("create_seq").collect()
     assert [r.status for r in got] == expected
+
+
+def test_fail_mode_stops_on_a_malformed_line(spark):
+    # Made-up feed with one malformed line.
+    feed = _feed(spark, ["1,10,100,pv,1511658000", "1,10,100,pv"])
+    assert ingest.behavior_events(feed).count() == 1
+    with pytest.raises(Exception, match="malformed behaviour line: 1,10,100,pv"):
+        ingest.behavior_events(feed, on_error="fail").collect()
+    lines = _log(spark, ["10.0.0.1 - - 17/05/2015:10:05:03 +0000 GET /a", "bad"])
+    assert ingest.access_requests(lines).count() == 1
+    with pytest.raises(Exception, match="malformed log line: bad"):
+        ingest.access_requests(lines, on_error="fail").collect()
