@@ -1,9 +1,8 @@
 """Printable ranking reports, one text block per window.
 
-The block layout matches the console output of the original streaming job: a rule
-of 36 '=', a time line, one line per rank and a closing rule followed by a blank
-line. The labels are kept verbatim, in Chinese, because downstream readers of the
-report parse them.
+The block layout is a fixed console format: a rule of 36 '=', a time line, one
+line per rank and a closing rule followed by a blank line. The labels are kept
+verbatim, in Chinese, because downstream readers of the report parse them.
 """
 
 from __future__ import annotations

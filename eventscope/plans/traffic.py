@@ -60,8 +60,9 @@ def top_traffic_noon_as_midnight(spark: SparkSession, data_dir: str, n: int = 3)
 def top_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One printable ranking block per 5-second window of ``top_traffic_ip``.
 
-    The time line shows the window end plus 9.999 s, the moment the original job's
-    timer fired, and the rank lines keep the original item labels.
+    The time line shows the window end plus 9.999 s (when a streaming report for
+    that window is released, 10 s after its end) and the rank lines use the same
+    labels as the item report, so both reports parse alike.
     """
     ranked = top_traffic_ip(spark, data_dir)
     shown = F.col("window_end") + F.expr("INTERVAL 9.999 SECONDS")
