@@ -71,12 +71,31 @@ def start_ranked_windows(
     return _start(counts, per_batch, checkpoint, trigger, name)
 
 
+def not_ahead(ts: str, reference, max_ahead: str):
+    """Condition: event time at most ``max_ahead`` past ``reference``.
+
+    A watermark follows the largest event time seen, so one event stamped far in
+    the future (a time written in milliseconds read as seconds) would close every
+    open window and turn all later events into late data. Watermark jobs leave
+    such events out.
+    """
+    return F.col(ts) <= reference + F.expr(f"INTERVAL {max_ahead}")
+
+
 def start_hot_items(
     feed: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "1 millisecond",
-    trigger: dict | None = None,
+    max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Hot items on the behaviour stream: 1 ms watermark delay, late views dropped."""
-    views = ingest.page_views(feed)
+    """Hot items on the behaviour stream: 1 ms watermark delay, late views dropped.
+
+    Views stamped more than ``max_ahead`` after their message reached the topic
+    are left out (see :func:`not_ahead`).
+    """
+    views = (
+        ingest.page_views(feed, keep=["kafka_ts"])
+        .where(not_ahead("ts", F.col("kafka_ts"), max_ahead))
+        .drop("kafka_ts")
+    )
     return start_ranked_windows(
         views, "item_id", "view_count", out_dir, checkpoint, "1 hour", "5 minutes", delay, n,
         trigger=trigger,
@@ -85,16 +104,17 @@ def start_hot_items(
 
 def start_top_traffic(
     lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "10 seconds",
-    trigger: dict | None = None,
+    max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamingQuery:
     """Top client IPs on arriving log lines: 10 s watermark delay, late lines dropped.
 
     Lines shipped twice carry the same time, so de-duplicating them within the
-    watermark delay keeps the de-duplication state bounded.
+    watermark delay keeps the de-duplication state bounded. Requests stamped more
+    than ``max_ahead`` past the current time are left out (see :func:`not_ahead`).
     """
     requests = (
         ingest.parse_access_log(lines, ["log_file", "line_no"])
-        .where("valid")
+        .where(F.col("valid") & not_ahead("ts", F.current_timestamp(), max_ahead))
         .select("log_file", "line_no", "ip", "ts")
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["log_file", "line_no"])

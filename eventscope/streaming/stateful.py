@@ -26,6 +26,7 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 
 from eventscope.streaming.ingest import _start
+from eventscope.streaming.ranking import not_ahead
 from eventscope.streaming.tables import write_batch
 
 ALERTS = "alerts"
@@ -270,11 +271,17 @@ class OrderTimeoutProcessor(StatefulProcessor):
         pass
 
 
-def _keyed(events: DataFrame, key: str, delay: str) -> DataFrame:
-    """Drop rows without key or time, stamp event time, de-duplicate copies within the delay."""
+def _keyed(events: DataFrame, key: str, delay: str, max_ahead: str = "1 day") -> DataFrame:
+    """Drop rows without key or time, stamp event time, de-duplicate copies within the delay.
+
+    Rows stamped more than ``max_ahead`` past the current time are left out: one
+    far-future time (milliseconds read as seconds) would otherwise push the
+    watermark past every open buffer and make all later rows late.
+    """
     return (
         events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
         .withColumn("ts", F.timestamp_seconds("event_time"))
+        .where(not_ahead("ts", F.current_timestamp(), max_ahead))
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["event_seq"])
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from eventscope.operators import ingest
 from eventscope.plans import behavior, logins, orders
@@ -11,7 +12,9 @@ from eventscope.sources.tables import BEHAVIOR_FEED, LOGIN_EVENTS, ORDER_EVENTS
 from eventscope.streaming import ranking, stateful, upsert
 from eventscope.streaming.sources import feed_files
 
-FAR_FUTURE = 4102444800  # 2100-01-01, moves the watermark past every real row
+# A time after every test row but not ahead of the clock: moves the watermark past
+# all test rows without being taken for a far-future glitch.
+FAR_FUTURE = int(time.time()) - 3600
 
 
 def _write_files(spark, rows, schema, folder, chunks=1):
@@ -89,7 +92,7 @@ def _feed_rows():
 
 def test_hot_items_stream_matches_batch_when_in_order(spark, scratch_dir):
     rows = _feed_rows()
-    sentinel = (0, 10_000, dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc), f"0,0,0,pv,{FAR_FUTURE}")
+    sentinel = (0, 10_000, dt.datetime.fromtimestamp(FAR_FUTURE, dt.timezone.utc), f"0,0,0,pv,{FAR_FUTURE}")
     folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
     _write_files(spark, rows + [sentinel], BEHAVIOR_FEED, folder)
     _run(ranking.start_hot_items, spark, folder, "behavior_feed", out, ck)
@@ -110,3 +113,25 @@ def test_hot_items_upsert_survives_restart_and_late_rows(spark, scratch_dir):
     want = behavior.ranked_behavior(spark.createDataFrame(rows, BEHAVIOR_FEED))
     assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
     assert ingest.page_views(spark.createDataFrame(rows, BEHAVIOR_FEED)).count() == 200
+
+
+def test_far_future_time_does_not_stall_the_stream(spark, scratch_dir):
+    base = int(time.time()) - 2 * 86_400
+    rows = [(seq, user, ip, kind, base + t) for seq, user, ip, kind, t in _burst_logins()]
+    # A made-up attempt whose time was written in milliseconds, arriving first.
+    glitch = (500, 3, "10.9.9.9", "fail", base * 1000)
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    spark.createDataFrame([glitch] + rows[:8], LOGIN_EVENTS).coalesce(1).write.parquet(os.path.join(folder, "a"))
+    spark.createDataFrame(rows[8:] + [(999, 99, "x", "fail", FAR_FUTURE)], LOGIN_EVENTS).coalesce(1).write.parquet(
+        os.path.join(folder, "b")
+    )
+    q = stateful.start_repeated_logins(
+        feed_files(spark, folder, "login_events", max_files_per_trigger=1), out, ck,
+        trigger={"availableNow": True},
+    )
+    q.awaitTermination()
+    q.stop()
+    got = spark.read.parquet(os.path.join(out, stateful.ALERTS)).drop("batch_id")
+    want = logins.repeated_logins_from(spark.createDataFrame(rows, LOGIN_EVENTS))
+    assert want.count() > 0
+    assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
