@@ -130,8 +130,12 @@ def login_fail_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and UTC day, the timer alerts and failure-pattern matches raised."""
-    events = login_events(spark, data_dir)
+    """Per user and UTC day, the timer alerts and failure-pattern matches raised.
+
+    Both detectors start from the same cleaned rows, so the scan and the
+    de-duplication shuffle can be shared between them.
+    """
+    events = clean_logins(login_events(spark, data_dir))
     timer = repeated_logins_from(events).select(
         "user_id",
         utc_date(F.col("drain_time")).alias("day"),
