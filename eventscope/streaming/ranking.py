@@ -17,9 +17,11 @@ from pyspark.sql.streaming import StreamingQuery
 from eventscope.operators import ingest
 from eventscope.operators.topn import top_n_per_window
 from eventscope.streaming.ingest import _start
-from eventscope.streaming.tables import write_batch
+from eventscope.operators.report import ranking_report
+from eventscope.streaming.tables import BATCH_COL, write_batch
 
 RANKED = "ranked"
+REPORTS = "reports"
 
 
 def windowed_counts(
@@ -56,17 +58,30 @@ def start_ranked_windows(
     ts: str = "ts",
     trigger: dict | None = None,
     name: str | None = None,
+    report_time_shift: str | None = None,
 ) -> StreamingQuery:
-    """Rank each closed window's keys and append the top ``n`` to ``out_dir/ranked``."""
+    """Rank each closed window's keys and append the top ``n`` to ``out_dir/ranked``.
+
+    With ``report_time_shift`` (e.g. ``"0 seconds"``) the printable ranking block
+    of every closed window is also written, as text, to ``out_dir/reports``; the
+    time line shows the window end plus the shift.
+    """
     counts = windowed_counts(events, ts, key, size, slide, delay, count_col)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_window(batch, key, count_col, n)
-        write_batch(
-            ranked.select("window_start", "window_end", "rank", key, count_col),
-            os.path.join(out_dir, RANKED),
-            batch_id,
+        ranked = top_n_per_window(batch, key, count_col, n).select(
+            "window_start", "window_end", "rank", key, count_col
         )
+        if report_time_shift is not None:
+            ranked = ranked.persist()
+        write_batch(ranked, os.path.join(out_dir, RANKED), batch_id)
+        if report_time_shift is not None:
+            shown = F.col("window_end") + F.expr(f"INTERVAL {report_time_shift}")
+            reports = ranking_report(ranked, key, count_col, shown).orderBy("window_end")
+            reports.select("report").write.mode("overwrite").text(
+                os.path.join(out_dir, REPORTS, f"{BATCH_COL}={batch_id}")
+            )
+            ranked.unpersist()
 
     return _start(counts, per_batch, checkpoint, trigger, name)
 
@@ -84,7 +99,7 @@ def not_ahead(ts: str, reference, max_ahead: str):
 
 def start_hot_items(
     feed: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "1 millisecond",
-    max_ahead: str = "1 day", trigger: dict | None = None,
+    max_ahead: str = "1 day", trigger: dict | None = None, reports: bool = True,
 ) -> StreamingQuery:
     """Hot items on the behaviour stream: 1 ms watermark delay, late views dropped.
 
@@ -98,13 +113,13 @@ def start_hot_items(
     )
     return start_ranked_windows(
         views, "item_id", "view_count", out_dir, checkpoint, "1 hour", "5 minutes", delay, n,
-        trigger=trigger,
+        trigger=trigger, report_time_shift="0 seconds" if reports else None,
     )
 
 
 def start_top_traffic(
     lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "10 seconds",
-    max_ahead: str = "1 day", trigger: dict | None = None,
+    max_ahead: str = "1 day", trigger: dict | None = None, reports: bool = True,
 ) -> StreamingQuery:
     """Top client IPs on arriving log lines: 10 s watermark delay, late lines dropped.
 
@@ -121,5 +136,5 @@ def start_top_traffic(
     )
     return start_ranked_windows(
         requests, "ip", "request_count", out_dir, checkpoint, "1 minute", "5 seconds", None, n,
-        trigger=trigger,
+        trigger=trigger, report_time_shift="9.999 seconds" if reports else None,
     )

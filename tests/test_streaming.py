@@ -135,3 +135,15 @@ def test_far_future_time_does_not_stall_the_stream(spark, scratch_dir):
     want = logins.repeated_logins_from(spark.createDataFrame(rows, LOGIN_EVENTS))
     assert want.count() > 0
     assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hot_items_stream_writes_reports(spark, scratch_dir):
+    rows = _feed_rows()
+    sentinel = (0, 10_000, dt.datetime.fromtimestamp(FAR_FUTURE, dt.timezone.utc), f"0,0,0,pv,{FAR_FUTURE}")
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    _write_files(spark, rows + [sentinel], BEHAVIOR_FEED, folder)
+    _run(ranking.start_hot_items, spark, folder, "behavior_feed", out, ck)
+    ranked = spark.read.parquet(os.path.join(out, ranking.RANKED))
+    reports = spark.read.text(os.path.join(out, ranking.REPORTS), wholetext=True).collect()
+    text = "".join(r.value for r in reports)
+    assert text.count("时间：") == ranked.select("window_end").distinct().count()
