@@ -8,18 +8,19 @@ worker remembers the pieces of words it has met. Characters outside the vocabula
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventscope.llm.texts import text_blocks
 
 BLANK = "▁"
-BLOCK_BYTES = 1 << 21
-MOST_REMEMBERED = 1 << 19
+BLOCK_BYTES = 1 << 20
+DECODED_ROWS = 500
+MOST_REMEMBERED = 1 << 17
 LONGEST_REMEMBERED = 64
 UNKNOWN_PENALTY = 10.0
 
@@ -109,6 +110,13 @@ def _model(path: str) -> PieceModel:
     return _workers[path]
 
 
+def _encoded_blocks(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[tuple[pa.Array, list[np.ndarray], pa.Array]]:
+    for block in text_blocks(batches, "text", BLOCK_BYTES):
+        ids = [model.encode(t or "") for t in block.column("text").to_pylist()]
+        cuts = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
+        yield block.column("doc_id"), ids, pa.ListArray.from_arrays(cuts, np.concatenate(ids))
+
+
 def encoded(documents: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, pieces`` for every row of ``documents(doc_id, text)``; ``pieces`` is an array of ids.
 
@@ -116,30 +124,37 @@ def encoded(documents: DataFrame, model_path: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _model(model_path)
-        for block in text_blocks(batches, "text", BLOCK_BYTES):
-            ids = [model.encode(t or "") for t in block.column("text").to_pylist()]
-            cuts = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-            yield pa.record_batch([block.column("doc_id"), pa.ListArray.from_arrays(cuts, np.concatenate(ids))], ["doc_id", "pieces"])
+        for doc_id, _, lists in _encoded_blocks(batches, _model(model_path)):
+            yield pa.record_batch([doc_id, lists], ["doc_id", "pieces"])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, pieces array<int>")
 
 
 def decoded(encoded_documents: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, pieces, text``: the texts that ``encoded`` was given (the blank mark U+2581 comes back as a blank)."""
+    """``doc_id, text``: the texts that ``encoded`` was given (the blank mark U+2581 comes back as a blank)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path)
         for batch in batches:
-            lists = batch.column("pieces")
-            texts = [model.decode(p.values.to_numpy()) if p.is_valid else "" for p in lists]
-            yield pa.record_batch([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(at, DECODED_ROWS)
+                texts = [model.decode(p.values.to_numpy()) if p.is_valid else "" for p in part.column("pieces")]
+                yield pa.record_batch([part.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
-    return encoded_documents.select("doc_id", "pieces").mapInArrow(run, "doc_id long, pieces array<int>, text string")
+    return encoded_documents.select("doc_id", "pieces").mapInArrow(run, "doc_id long, text string")
 
 
 def encoded_and_decoded(documents: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, n_pieces, pieces, text_sha256``: the pieces of every text, and the digest of what they decode to."""
-    return decoded(encoded(documents, model_path), model_path).select(
-        "doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", F.sha2("text", 256).alias("text_sha256")
-    )
+    """``doc_id, n_pieces, pieces, text_sha256``: the pieces of every text, and the digest of what they decode to.
+
+    Both steps share one worker and one block of texts, which halves the memory that two passes would take.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _model(model_path)
+        for doc_id, ids, lists in _encoded_blocks(batches, model):
+            digests = [hashlib.sha256(model.decode(i).encode()).hexdigest() for i in ids]
+            counts = pa.array([len(i) for i in ids], pa.int64())
+            yield pa.record_batch([doc_id, counts, lists, pa.array(digests, pa.string())], ["doc_id", "n_pieces", "pieces", "text_sha256"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_pieces long, pieces array<int>, text_sha256 string")
