@@ -22,8 +22,8 @@ from eventscope.llm.texts import SEPARATORS, flat_text, text_blocks, word_hashes
 GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 DECAY = 0.6
 SHARPNESS = 3
-LEAST_LIKENESS = 0.5
-LANDMARKS = 128
+LEAST_LIKENESS = 0.6
+LANDMARKS = 96
 TRAINING_TEXTS = 20_000
 BLOCK_BYTES = 1 << 20
 MOST_REMEMBERED = 1 << 19
@@ -66,6 +66,7 @@ class Landmarks:
         self.matrix = np.zeros((len(self.triples), len(self.words)))
         self.matrix[at, word] = weight
         self.matrix /= np.maximum(np.sqrt((self.matrix**2).sum(axis=0)), 1e-9)
+        self.rows = self.matrix.astype(np.float32)
         # Bytes of the landmarks get small codes, so that one table tells whether a triple occurs in any.
         self.codes = np.zeros(256, np.int32)
         letters = np.unique(_LOWER[data])
@@ -86,7 +87,7 @@ class Landmarks:
         place = np.minimum(np.searchsorted(self.triples, triple), max(0, len(self.triples) - 1))
         hit = self.triples[place] == triple if len(self.triples) else np.zeros(len(triple), bool)
         out = np.zeros((len(starts), len(self.words)))
-        word, rows = word[hit], self.matrix[place[hit]] * weight[hit, None]
+        word, rows = word[hit], self.rows[place[hit]] * weight[hit, None].astype(np.float32)
         if len(word):
             first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
             out[word[first]] = np.add.reduceat(rows, first, axis=0)
