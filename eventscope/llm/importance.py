@@ -80,6 +80,8 @@ def largest(rows: DataFrame, column: str, count: int) -> DataFrame:
 
     Histograms narrow down where the last of them lies until few rows are left to order.
     """
+    if count <= 0:
+        return rows.where(F.lit(False))
     value, total = F.col(column), rows.count()
     if count >= total:
         return rows

@@ -159,7 +159,8 @@ def main_text(html: str, weights: dict[str, float]) -> str:
         if part.place[0] == "<":
             total += weights.get(part.place, UNSEEN_TAG)
         elif part.words:
-            total += part.words * (weights.get(part.place, UNSEEN_WORD) if part.usable else -MOST_WEIGHT)
+            # Parts that are left out anyway cost little, so an advert does not cut an article in two.
+            total += part.words * weights.get(part.place, UNSEEN_WORD) if part.usable else UNSEEN_TAG
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

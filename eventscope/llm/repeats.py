@@ -163,6 +163,9 @@ def _stretches(length: int, shards: int):
 def _starts_of_repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+        # A row repeated in the input brings its stretches twice; they are one place.
+        place = np.column_stack([table.column(c).to_numpy() for c in ("doc_id", "start")])
+        table = table.filter(pa.array(np.concatenate([[True], (place[1:] != place[:-1]).any(axis=1)])))
         # Equal stretches are read once; every string of the later ones is a repeat.
         codes = pc.dictionary_encode(table.column("stretch").combine_chunks()).indices.to_numpy()
         _, new = np.unique(codes, return_index=True)

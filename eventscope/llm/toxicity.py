@@ -21,7 +21,7 @@ from eventscope.llm.texts import SEPARATORS, flat_text, text_blocks, word_hashes
 #: Places of the second and third character after the first.
 GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 DECAY = 0.6
-SHARPNESS = 3
+SHARPNESS = 2
 LEAST_LIKENESS = 0.6
 LANDMARKS = 96
 TRAINING_TEXTS = 20_000
