@@ -8,5 +8,6 @@ from pyspark.sql import functions as F
 
 def floor_div(value: Column, divisor: int) -> Column:
     """``floor(value / divisor)`` for a 64-bit ``value`` and a positive ``divisor``, exactly."""
-    d = F.lit(divisor)
-    return ((value - F.pmod(value, d)) / d).cast("bigint")
+    # ``div`` cuts towards zero; below zero a remainder means one step further down.
+    quotient = F.call_function("div", value, F.lit(divisor))
+    return (quotient - F.when(value % F.lit(divisor) < 0, 1).otherwise(0)).cast("bigint")

@@ -28,8 +28,12 @@ def utc_date(ts: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in seconds as a double, exact to the microsecond."""
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(float(MICROS_PER_SECOND))
+    """``later - earlier`` in seconds as a double, exact to the microsecond.
+
+    Times so far apart that the difference exceeds 64 bits are subtracted as doubles.
+    """
+    a, b, unit = F.unix_micros(later), F.unix_micros(earlier), F.lit(float(MICROS_PER_SECOND))
+    return F.coalesce(F.try_subtract(a, b) / unit, a / unit - b / unit)
 
 
 def utc_text(ts: Column, pattern: str) -> Column:

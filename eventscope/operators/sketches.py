@@ -22,18 +22,18 @@ from eventscope.operators.windows import duration_micros, step_counts
 def step_summaries(
     events: DataFrame, ts: str, key: str, slide: str, eps: float, n: int
 ) -> DataFrame:
-    """Per slide step: ``key, step, cnt`` for keys with ``cnt >= eps * total`` or in the top ``n``,
-    plus the step's ``total`` events.
+    """Per slide step: ``key, step, cnt`` for keys with ``cnt >= eps * total`` or in the top ``n``.
+
+    Step totals are summed apart and joined back, and the ranking keeps ``n`` keys of a step before its
+    shuffle, so no task gathers all keys of a step.
     """
-    slide_us = duration_micros(slide)
-    counts = step_counts(events, ts, [key], slide_us)
-    by_step = Window.partitionBy("step")
-    ranked = counts.withColumn("total", F.sum("cnt").over(by_step)).withColumn(
-        "_pos", F.row_number().over(by_step.orderBy(F.desc("cnt"), F.asc(key)))
-    )
-    return ranked.where((F.col("cnt") >= F.lit(eps) * F.col("total")) | (F.col("_pos") <= n)).drop(
-        "_pos"
-    )
+    counts = step_counts(events, ts, [key], duration_micros(slide))
+    totals = counts.groupBy("step").agg(F.sum("cnt").alias("total"))
+    heavy = counts.join(totals, "step").where(F.col("cnt") >= F.lit(eps) * F.col("total"))
+    place = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("cnt"), F.asc(key)))
+    leaders = counts.withColumn("place", place).where(F.col("place") <= n)
+    columns = [key, "step", "cnt"]
+    return heavy.select(*columns).union(leaders.select(*columns)).distinct()
 
 
 def approx_top_n_per_window(

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventscope.functions.arith import floor_div
@@ -52,6 +52,15 @@ def step_counts(
     )
 
 
+def window_bounds(end_step: Column, size_us: int, slide_us: int) -> tuple[Column, Column]:
+    """Start and end of the window that ends with a slide step; null where a bound is no timestamp.
+
+    An event near either end of the timestamp range is counted in those of its windows that can be named.
+    """
+    end_us = F.try_multiply(end_step, F.lit(slide_us))
+    return F.timestamp_micros(F.try_subtract(end_us, F.lit(size_us))), F.timestamp_micros(end_us)
+
+
 def sliding_counts(
     events: DataFrame,
     ts: str,
@@ -83,27 +92,15 @@ def sliding_counts(
             .groupBy(*keys, "end_step")
             .agg(F.sum(count_col).alias(count_col))
         )
-    end_us = F.col("end_step") * F.lit(slide_us)
-    return windows.select(
+    start, end = window_bounds(F.col("end_step"), size_us, slide_us)
+    return windows.where(start.isNotNull() & end.isNotNull()).select(
         *keys,
-        F.timestamp_micros(end_us - F.lit(size_us)).alias("window_start"),
-        F.timestamp_micros(end_us).alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         F.col(count_col).cast("bigint").alias(count_col),
     )
 
 
-# Inputs above this estimated size use the pruned top-N plan.
-PRUNE_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, or None when unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def _expand_to_windows(df: DataFrame, span: int) -> DataFrame:
     """Replace ``step`` by the ``end_step`` of every window that contains it."""
     return df.withColumn(
@@ -120,31 +117,14 @@ def top_n_sliding(
     n: int = 3,
     count_col: str = "cnt",
     partition_by: Sequence[str] = (),
-    prune: bool | None = None,
 ) -> DataFrame:
     """Exact top ``n`` keys per sliding window (and optional extra grouping).
 
     Returns ``window_start, window_end, partition_by..., rank, key, count_col``;
     ties go to the smaller key.
 
-    With ``prune`` the per-window counts are only built for keys that can reach
-    the top ``n`` (a threshold algorithm in the spirit of TPUT):
-
-    1. each slide step's own top ``n`` keys are candidates; their exact window
-       counts give, per window, a lower bound ``T`` on the true n-th count;
-    2. a key whose count in a window reaches ``T`` must reach ``T / span`` in at
-       least one of the window's ``span`` steps, so only keys with such a step
-       (against the smallest ``T`` of the windows around it) are kept;
-    3. the kept keys' window counts are computed exactly and ranked.
-
-    Every key left out has a count below the window's n-th count, so the result
-    is exact. The expensive fan-out to windows then covers the heavy keys only,
-    instead of every (key, step) pair of the long tail.
-
-    Pruning reads the per-step counts several times, so they are checkpointed
-    first (one pass over the events, stored in the session's checkpoint folder).
-    That pays off for large inputs only: ``prune=None`` prunes when the planner
-    estimates the events at more than ``PRUNE_MIN_BYTES``.
+    Events are counted per slide step first, so only one row per key and step is spread
+    over the windows, and the ranking keeps ``n`` rows per group before its shuffle.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
@@ -152,61 +132,18 @@ def top_n_sliding(
     span = size_us // slide_us
     group = list(partition_by)
     steps = step_counts(events, ts, [*group, key], slide_us)
-    if prune is None:
-        size_estimate = estimated_bytes(events)
-        prune = size_estimate is None or size_estimate > PRUNE_MIN_BYTES
-
-    if prune:
-        steps = steps.checkpoint(eager=True)
-        by_step = Window.partitionBy(*group, "step").orderBy(F.desc("cnt"), F.asc(key))
-        leaders = (
-            steps.withColumn("_pos", F.row_number().over(by_step))
-            .where(F.col("_pos") <= n)
-            .select(*group, key, "step")
-        )
-        leader_pairs = _expand_to_windows(leaders, span).distinct()
-        leader_keys = leaders.select(*group, key).distinct()
-        leader_counts = (
-            _expand_to_windows(steps.join(leader_keys, [*group, key], "left_semi"), span)
-            .groupBy(*group, key, "end_step")
-            .agg(F.sum("cnt").alias("cnt"))
-            .join(leader_pairs, [*group, key, "end_step"], "left_semi")
-        )
-        by_window = Window.partitionBy(*group, "end_step").orderBy(F.desc("cnt"), F.asc(key))
-        bound = (
-            leader_counts.withColumn("_pos", F.row_number().over(by_window))
-            .where(F.col("_pos") == n)
-            .select(*group, "end_step", F.col("cnt").alias("_bound"))
-        )
-        # Smallest bound over the windows around each step; windows with fewer
-        # than n candidates have no bound, which means no pruning (bound 0).
-        step_bound = (
-            steps.select(*group, "step")
-            .distinct()
-            .withColumn("end_step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)))
-            .join(bound, [*group, "end_step"], "left")
-            .groupBy(*group, "step")
-            .agg(F.min(F.coalesce(F.col("_bound"), F.lit(0))).alias("_bound"))
-        )
-        heavy_keys = (
-            steps.join(step_bound, [*group, "step"])
-            .where(F.col("cnt") * F.lit(span) >= F.col("_bound"))
-            .select(*group, key)
-            .distinct()
-        )
-        steps = steps.join(heavy_keys, [*group, key], "left_semi")
-
+    start, end = window_bounds(F.col("end_step"), size_us, slide_us)
     counts = (
         _expand_to_windows(steps, span)
+        .where(start.isNotNull() & end.isNotNull())
         .groupBy(*group, key, "end_step")
         .agg(F.sum("cnt").cast("bigint").alias(count_col))
     )
     w = Window.partitionBy(*group, "end_step").orderBy(F.desc(count_col), F.asc(key))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-    end_us = F.col("end_step") * F.lit(slide_us)
     return ranked.select(
-        F.timestamp_micros(end_us - F.lit(size_us)).alias("window_start"),
-        F.timestamp_micros(end_us).alias("window_end"),
+        start.alias("window_start"),
+        end.alias("window_end"),
         *group,
         "rank",
         key,

@@ -139,37 +139,33 @@ class FailRunProcessor(StatefulProcessor):
         new = _fresh(rows, self.COLUMNS, timerValues.getCurrentWatermarkInMs())
         if len(new):
             self.buffer.appendList([tuple(r) for r in new.itertuples(index=False)])
-            fails = new[new["event_type"] == "fail"]
-            for t in sorted(set(fails["event_time"].tolist())):
+            # Successes set timers too: they only give context and must leave the buffer in time.
+            for t in sorted(set(new["event_time"].tolist())):
                 self.handle.registerTimer((int(t) + self.within_s) * 1000)
         return iter([])
 
     def handleExpiredTimer(
         self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        horizon = expiredTimerInfo.getExpiryTimeInMs() // 1000 - self.within_s
+        # The first timer of a micro-batch decides everything behind the watermark; the others find little left.
+        now_ms = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs())
+        horizon = now_ms // 1000 - self.within_s
         rows = list(self.buffer.get()) if self.buffer.exists() else []
-        buf = (
-            pd.DataFrame(rows, columns=self.COLUMNS)
-            .sort_values(["event_time", "event_seq"])
-            .reset_index(drop=True)
-        )
-        is_fail = (buf["event_type"] == "fail").to_numpy()
-        fail_pos = [i for i in range(len(buf)) if is_fail[i]]
+        if not any(r[3] <= horizon for r in rows):
+            return
+        rows.sort(key=lambda r: (r[3], r[0]))
+        fails = [i for i, r in enumerate(rows) if r[2] == "fail"]
         out = []
-        for k, i in enumerate(fail_pos):
-            a = buf.iloc[i]
-            if a["event_time"] > horizon:
+        for k, i in enumerate(fails[: len(fails) - self.times]):
+            seq, ip, _, begin = rows[i]
+            if begin > horizon:
                 break
-            if i + 1 >= len(buf) or not is_fail[i + 1] or k + self.times >= len(fail_pos):
-                continue
-            c = buf.iloc[fail_pos[k + self.times]]
-            if c["event_time"] - a["event_time"] < self.within_s:
-                b = buf.iloc[i + 1]
-                out.append((int(a["event_seq"]), a["event_time"], a["ip"], b["ip"], b["event_type"], c["event_time"]))
-        rest = buf[buf["event_time"] > horizon]
-        if len(rest):
-            self.buffer.put([tuple(r) for r in rest.itertuples(index=False)])
+            end = rows[fails[k + self.times]][3]
+            if fails[k + 1] == i + 1 and end - begin < self.within_s:
+                out.append((seq, begin, ip, rows[i + 1][1], rows[i + 1][2], end))
+        rest = [tuple(r) for r in rows if r[3] > horizon]
+        if rest:
+            self.buffer.put(rest)
         else:
             self.buffer.clear()
         if out:

@@ -114,7 +114,7 @@ WINDOW_EVENTS = st.lists(
 
 @SETTINGS
 @given(events=WINDOW_EVENTS, n=st.integers(1, 3))
-def test_pruned_top_n_equals_plain_and_brute_force(spark, events, n):
+def test_top_n_equals_brute_force(spark, events, n):
     from eventscope.operators.windows import top_n_sliding
 
     df = spark.createDataFrame(events, "k long, g long, s long").select(
@@ -130,7 +130,6 @@ def test_pruned_top_n_equals_plain_and_brute_force(spark, events, n):
         ranked = sorted(((-c, k) for (gg, e, k), c in counts.items() if (gg, e) == (g, end)))[:n]
         for r, (c, k) in enumerate(ranked, 1):
             want[(end, g, r, k, -c)] += 1
-    for prune in (False, True):
-        got = top_n_sliding(df, "ts", "k", "60 seconds", "10 seconds", n, "c", ["g"], prune=prune)
-        rows = got.select(F.unix_seconds("window_end"), "g", "rank", "k", "c").collect()
-        assert Counter(tuple(r) for r in rows) == want
+    got = top_n_sliding(df, "ts", "k", "60 seconds", "10 seconds", n, "c", ["g"])
+    rows = got.select(F.unix_seconds("window_end"), "g", "rank", "k", "c").collect()
+    assert Counter(tuple(r) for r in rows) == want

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import time
 
 from eventscope.operators import ingest
@@ -147,3 +148,37 @@ def test_hot_items_stream_writes_reports(spark, scratch_dir):
     reports = spark.read.text(os.path.join(out, ranking.REPORTS), wholetext=True).collect()
     text = "".join(r.value for r in reports)
     assert text.count("时间：") == ranked.select("window_end").distinct().count()
+
+
+def _stop_inside_a_swap(monkeypatch):
+    """The second swap removes its day partitions and then stops, as a lost driver would."""
+    swap, calls = upsert._swap_in, []
+
+    def broken(spark, staging_path, result_path, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 2:
+            days = [r[0] for r in spark.read.parquet(upsert._slot(staging_path, "rows", batch_id)).select(upsert.DAY).distinct().collect()]
+            for day in days:
+                folder = os.path.join(result_path, f"{upsert.DAY}={day}")
+                if os.path.isdir(folder):
+                    shutil.rmtree(folder)
+            raise RuntimeError("stopped inside a swap")
+        swap(spark, staging_path, result_path, batch_id)
+
+    monkeypatch.setattr(upsert, "_swap_in", broken)
+
+
+def test_upsert_stopped_inside_a_swap_loses_nothing(spark, scratch_dir, monkeypatch):
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    rows = _feed_rows()
+    _stop_inside_a_swap(monkeypatch)
+    for k in range(2):
+        spark.createDataFrame(rows[k::2], BEHAVIOR_FEED).coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+        try:
+            _run(upsert.start_hot_items_upsert, spark, folder, "behavior_feed", out, ck)
+        except Exception as stop:
+            assert k == 1 and "stopped inside a swap" in str(stop)
+    _run(upsert.start_hot_items_upsert, spark, folder, "behavior_feed", out, ck)
+    got = spark.read.parquet(os.path.join(out, upsert.RESULT)).drop(upsert.DAY)
+    want = behavior.ranked_behavior(spark.createDataFrame(rows, BEHAVIOR_FEED))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
