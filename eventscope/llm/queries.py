@@ -13,6 +13,7 @@ TOKENIZER = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 TOXIC_FROM = 0.7
+MOST_EXAMPLES = 20_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,6 +30,11 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
+def examples(labels: DataFrame, most: int = MOST_EXAMPLES) -> DataFrame:
+    """A fixed random choice of ``most`` labelled rows at most: few enough to broadcast, so no text is shuffled."""
+    return F.broadcast(labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix with source weights 1, 2, 3 takes."""
     drawn = mixing.draws(table(spark, data_dir, "documents"))
@@ -62,7 +68,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """A model learned from the labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit_toxicity(table(spark, data_dir, "documents").select("doc_id", "text").join(examples(labels), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +87,7 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = table(spark, data_dir, "labels").where("quality is not null")
     share = labels.agg(F.avg("quality")).first()[0]
     wanted = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("wanted"))
-    documents = table(spark, data_dir, "documents").select("doc_id", "text").join(wanted, "doc_id", "left")
+    documents = table(spark, data_dir, "documents").select("doc_id", "text").join(examples(wanted), "doc_id", "left")
     return importance.resampled(documents, 1.0 if share is None else share)
 
 
