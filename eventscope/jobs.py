@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.timefmt import utc_date
-from eventscope.plans import approx, behavior, logins, orders, publish, quality, traffic
+from eventscope.plans import approx, behavior, journeys, logins, orders, publish, quality, traffic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items": behavior.hot_items,
@@ -30,6 +30,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "page_view_events": behavior.page_view_events,
     "ingest_behavior_lines": behavior.ingest_behavior_lines,
     "behavior_quarantine": behavior.behavior_quarantine,
+    "visitor_sessions": journeys.visitor_sessions,
+    "purchase_journeys": journeys.purchase_journeys,
+    "next_item_views": journeys.next_item_views,
     "feed_lateness_hourly": behavior.feed_lateness_hourly,
     "ingest_line_quality": quality.ingest_line_quality,
     "hot_items_approx": approx.hot_items_approx,
@@ -51,6 +54,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "login_fail_pattern": logins.login_fail_pattern,
     "login_fail_pattern_by_ip": logins.login_fail_pattern_by_ip,
     "consecutive_failures": logins.consecutive_failures,
+    "login_breaches": logins.login_breaches,
     "login_fail_rate_hourly": logins.login_fail_rate_hourly,
     "login_alerts_daily": logins.login_alerts_daily,
     "order_outcomes": orders.order_outcomes,

@@ -131,7 +131,7 @@ def strict_then_repeat(
     pair itself. Matches may overlap: every qualifying ``a`` gives one row.
 
     Returns the rows of ``a`` with ``next_<f>`` (b's value) for each column in
-    ``carry``, ``next_time_s`` and ``end_time_s`` (c's time).
+    ``carry``, ``next_time_s``, ``end_time_s`` and ``end_seq`` (c's time and seq).
     """
     if times < 1:
         raise ValueError("times must be at least 1")
@@ -147,7 +147,8 @@ def strict_then_repeat(
         *nexts,
     )
     hits = with_next.where("_hit")
-    matched = hits.withColumn("end_time_s", F.lead(time_s, times).over(w)).where(
+    ends = {"end_time_s": F.lead(time_s, times).over(w), "end_seq": F.lead(seq, times).over(w)}
+    matched = hits.withColumns(ends).where(
         F.col(HOME)
         & F.col("_next_hit")
         & ((F.col("end_time_s") - F.col(time_s)) < F.lit(within_s))
@@ -155,6 +156,36 @@ def strict_then_repeat(
     return matched.drop("_hit", "_next_hit", HOME, BUCKET)
 
 
+def next_within(
+    anchors: DataFrame,
+    targets: DataFrame,
+    key: str,
+    time_s: str,
+    seq: str,
+    carry: Sequence[str] = (),
+    within_s: int = 10,
+    bucket_s: int = DEFAULT_BUCKET_S,
+) -> DataFrame:
+    """Anchors followed by a target of the same key less than ``within_s`` later.
+
+    Both frames hold ``key``, ``time_s`` and ``seq``; "followed" is strict in ``(time, seq)`` order.
+    The struct column ``target`` holds the first such target's time, seq and ``carry``.
+    """
+    rows = anchors.withColumn("_anchor", F.lit(True)).unionByName(
+        targets.select(key, time_s, seq, F.struct(time_s, seq, *carry).alias("target")), allowMissingColumns=True
+    )
+    later_rows = (
+        Window.partitionBy(key, BUCKET)
+        .orderBy(F.col(time_s).desc(), F.col(seq).desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    found = with_time_buckets(rows, time_s, bucket_s, ahead_s=within_s).withColumn(
+        "target", F.min("target").over(later_rows)
+    )
+    soon = F.col(f"target.{time_s}") - F.col(time_s) < F.lit(within_s)
+    return found.where(F.col(HOME) & F.col("_anchor") & soon).drop("_anchor", HOME, BUCKET)
+
+
 def followed_by(
     events: DataFrame,
     key: str,

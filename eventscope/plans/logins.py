@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.timefmt import utc_date, utc_hour
-from eventscope.operators.sequences import dedupe_copies, strict_then_repeat, timer_drain_groups
+from eventscope.operators.sequences import dedupe_copies, next_within, strict_then_repeat, timer_drain_groups
 from eventscope.sources.tables import login_events
 
 FAIL = "fail"
@@ -107,6 +107,41 @@ def consecutive_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return fail_pattern_from(login_events(spark, data_dir), times=1)
 
 
+def breaches_from(events: DataFrame, times: int = 4, within_s: int = 10) -> DataFrame:
+    """Successes less than ``within_s`` after the last failure of a failure run of the same user.
+
+    ``matches`` counts the (overlapping) runs that lead to the success.
+    """
+    rows = clean_logins(events)
+    runs = strict_then_repeat(
+        rows, "user_id", "event_time", "event_seq", F.col("event_type") == FAIL, times=times, within_s=within_s
+    ).select(
+        "user_id",
+        F.col("event_time").alias("begin_time"),
+        F.col("end_time_s").alias("event_time"),
+        F.col("end_seq").alias("event_seq"),
+    )
+    successes = rows.where(F.col("event_type") == SUCCESS)
+    led = next_within(runs, successes, "user_id", "event_time", "event_seq", ["ip"], within_s)
+    return (
+        led.groupBy("user_id", "target")
+        .agg(F.count(F.lit(1)).alias("matches"), F.timestamp_seconds(F.min("begin_time")).alias("first_fail_time"))
+        .select(
+            "user_id",
+            F.col("target.event_seq").alias("success_seq"),
+            F.timestamp_seconds("target.event_time").alias("success_time"),
+            F.col("target.ip").alias("success_ip"),
+            "matches",
+            "first_fail_time",
+        )
+    )
+
+
+def login_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful logins right after a burst of failures: passwords that may just have been guessed."""
+    return breaches_from(login_events(spark, data_dir))
+
+
 def login_fail_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: attempts, failures, successes, other outcomes and the failure rate."""
     rows = dedupe_copies(

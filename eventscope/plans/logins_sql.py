@@ -56,6 +56,26 @@ LOGIN_FAIL_PATTERN_SQL = _pattern_sql("user_id", "ip", 4)
 LOGIN_FAIL_PATTERN_BY_IP_SQL = _pattern_sql("ip", "user_id", 4, with_type=False)
 CONSECUTIVE_FAILURES_SQL = _pattern_sql("user_id", "ip", 1)
 
+LOGIN_BREACHES_SQL = f"""
+WITH {_clean("user_id")},
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, event_seq) AS pos FROM l),
+f AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_time, event_seq) AS fpos
+      FROM o WHERE event_type = 'fail'),
+m AS (SELECT a.user_id, a.event_time AS begun, c.pos
+      FROM f a
+      JOIN o b ON b.user_id = a.user_id AND b.pos = a.pos + 1 AND b.event_type = 'fail'
+      JOIN f c ON c.user_id = a.user_id AND c.fpos = a.fpos + 4
+      WHERE c.event_time - a.event_time < 10),
+n AS (SELECT m.user_id, m.begun, m.pos, min(s.pos) AS success_pos
+      FROM m JOIN o s ON s.user_id = m.user_id AND s.pos > m.pos AND s.event_type = 'success' GROUP BY ALL)
+SELECT s.user_id, s.event_seq AS success_seq, make_timestamp(s.event_time * 1000000) AS success_time,
+       s.ip AS success_ip, count(*) AS matches, make_timestamp(min(n.begun) * 1000000) AS first_fail_time
+FROM n JOIN o s ON s.user_id = n.user_id AND s.pos = n.success_pos
+       JOIN o c ON c.user_id = n.user_id AND c.pos = n.pos
+WHERE s.event_time - c.event_time < 10
+GROUP BY s.user_id, s.event_seq, s.event_time, s.ip
+"""
+
 LOGIN_FAIL_RATE_HOURLY_SQL = """
 WITH l AS (SELECT DISTINCT event_seq, user_id, ip, event_type, event_time FROM login_events
            WHERE event_time IS NOT NULL)
