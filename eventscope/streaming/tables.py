@@ -41,14 +41,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return spark.createDataFrame([], schema)
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    return root
-
-
 def start_console(stream: DataFrame, output_mode: str = "append", rows: int = 20, **trigger):
     """Print a stream's rows as they are produced (for watching a job, not for storage)."""
     writer = (

@@ -51,3 +51,20 @@ def test_log_files_are_numbered_from_one(spark, scratch_dir):
         ("access-a-20260302.log", 3, "10.0.0.2 - - 02/03/2026:00:00:02 +0000 GET /x"),
         ("access-b-20260302.log", 1, "10.0.0.3 - - 02/03/2026:00:00:03 +0000 GET /y"),
     ]
+
+
+def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "logs")
+    os.makedirs(folder)
+    # Made-up lines that name their own number, with every kind of line end.
+    for name, count in (("a.log", 500), ("b.log", 3)):
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write("".join(f"{name} {i}" + ("\n", "\r\n", "\r")[i % 3] for i in range(1, count + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        rows = read_log_files(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 503
+    assert all(r.line == f"{r.log_file} {r.line_no}" for r in rows)
