@@ -171,13 +171,18 @@ def login_alerts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     de-duplication shuffle can be shared between them.
     """
     events = clean_logins(login_events(spark, data_dir))
-    timer = repeated_logins_from(events).select(
+    return alerts_per_day(repeated_logins_from(events), fail_pattern_from(events))
+
+
+def alerts_per_day(repeated: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Count the rows of both detectors, batch or stream, per user and UTC day."""
+    timer = repeated.select(
         "user_id",
         utc_date(F.col("drain_time")).alias("day"),
         F.lit(1).alias("timer"),
         F.lit(0).alias("pattern"),
     )
-    pattern = fail_pattern_from(events).select(
+    pattern = patterns.select(
         "user_id",
         utc_date(F.col("begin_time")).alias("day"),
         F.lit(0).alias("timer"),

@@ -47,11 +47,17 @@ ORDER_EVENTS = T.StructType(
     ]
 )
 
+# The time a collector received a log line, login or order event.
+ARRIVED_AT = T.StructField("arrived_at", T.TimestampType())
+
 SCHEMAS = {
     "behavior_feed": BEHAVIOR_FEED,
     "access_log_lines": ACCESS_LOG_LINES,
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
+    "access_log_feed": T.StructType([*ACCESS_LOG_LINES, ARRIVED_AT]),
+    "login_feed": T.StructType([*LOGIN_EVENTS, ARRIVED_AT]),
+    "order_feed": T.StructType([*ORDER_EVENTS, ARRIVED_AT]),
 }
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventscope.operators import ingest
 from eventscope.operators.topn import top_n_per_window
+from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
 from eventscope.operators.report import ranking_report
 from eventscope.streaming.tables import BATCH_COL, write_batch
@@ -86,55 +87,57 @@ def start_ranked_windows(
     return _start(counts, per_batch, checkpoint, trigger, name)
 
 
-def not_ahead(ts: str, reference, max_ahead: str):
-    """Condition: event time at most ``max_ahead`` past ``reference``.
-
-    A watermark follows the largest event time seen, so one event stamped far in
-    the future (a time written in milliseconds read as seconds) would close every
-    open window and turn all later events into late data. Watermark jobs leave
-    such events out.
-    """
-    return F.col(ts) <= reference + F.expr(f"INTERVAL {max_ahead}")
-
-
 def start_hot_items(
     feed: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "1 millisecond",
     max_ahead: str = "1 day", trigger: dict | None = None, reports: bool = True,
-) -> StreamingQuery:
+) -> StreamJob:
     """Hot items on the behaviour stream: 1 ms watermark delay, late views dropped.
 
-    Views stamped more than ``max_ahead`` after their message reached the topic
-    are left out (see :func:`not_ahead`).
+    Views stamped more than ``max_ahead`` after their message reached the topic are set aside.
     """
-    views = (
-        ingest.page_views(feed, keep=["kafka_ts"])
-        .where(not_ahead("ts", F.col("kafka_ts"), max_ahead))
-        .drop("kafka_ts")
-    )
-    return start_ranked_windows(
+    ahead = is_ahead(F.col("ts"), "kafka_ts", max_ahead)
+    views = ingest.page_views(feed, keep=["kafka_ts"]).where(~ahead).drop("kafka_ts")
+    main = start_ranked_windows(
         views, "item_id", "view_count", out_dir, checkpoint, "1 hour", "5 minutes", delay, n,
         trigger=trigger, report_time_shift="0 seconds" if reports else None,
     )
+    aside = ingest.page_views(feed, keep=ingest.FEED_COLUMNS).where(ahead).select(*ingest.FEED_COLUMNS)
+    return with_set_aside(main, aside, out_dir, checkpoint, trigger)
 
 
 def start_top_traffic(
-    lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "10 seconds",
+    lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3, delay: str = "70 seconds",
     max_ahead: str = "1 day", trigger: dict | None = None, reports: bool = True,
-) -> StreamingQuery:
-    """Top client IPs on arriving log lines: 10 s watermark delay, late lines dropped.
-
-    Lines shipped twice carry the same time, so de-duplicating them within the
-    watermark delay keeps the de-duplication state bounded. Requests stamped more
-    than ``max_ahead`` past the current time are left out (see :func:`not_ahead`).
+    key: str = "ip", arrived: str | None = None,
+) -> StreamJob:
+    """Top client IPs (or with ``key="url"`` URLs) on arriving log lines.
+
+    A window counts every line that arrives before one timed 10 s past the window's end. Lines shipped twice
+    are recognised while the watermark has not passed them, and that step drops older lines, so the watermark
+    stays a whole window (1 minute) plus 10 s behind. Requests stamped more than ``max_ahead`` past ``arrived``
+    (past the clock, if the lines carry no arrival time) are set aside.
     """
+    place = ["log_file", "line_no", *([arrived] if arrived else [])]
+    ahead = is_ahead(F.col("ts"), arrived, max_ahead)
     requests = (
-        ingest.parse_access_log(lines, ["log_file", "line_no"])
-        .where(F.col("valid") & not_ahead("ts", F.current_timestamp(), max_ahead))
-        .select("log_file", "line_no", "ip", "ts")
+        ingest.parse_access_log(lines, place)
+        .where(F.col("valid") & ~ahead)
+        .select("log_file", "line_no", key, "ts")
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["log_file", "line_no"])
     )
-    return start_ranked_windows(
-        requests, "ip", "request_count", out_dir, checkpoint, "1 minute", "5 seconds", None, n,
+    main = start_ranked_windows(
+        requests, key, "request_count", out_dir, checkpoint, "1 minute", "5 seconds", None, n,
         trigger=trigger, report_time_shift="9.999 seconds" if reports else None,
     )
+    aside = ingest.parse_access_log(lines, [*place, "line"]).where(F.col("valid") & ahead).select(*place, "line")
+    return with_set_aside(main, aside, out_dir, checkpoint, trigger)
+
+
+def start_top_urls(
+    lines: DataFrame, out_dir: str, checkpoint: str, n: int = 3, trigger: dict | None = None
+) -> StreamJob:
+    """Top URLs on log lines that carry the time a collector received them."""
+    return start_top_traffic(
+        lines, out_dir, checkpoint, n, trigger=trigger, reports=False, key="url", arrived="arrived_at"
+    )

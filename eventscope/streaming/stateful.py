@@ -17,7 +17,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import (
     ExpiredTimerInfo,
     StatefulProcessor,
@@ -25,13 +24,15 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
+from eventscope.functions.parsing import epoch_seconds_to_ts
+from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
-from eventscope.streaming.ranking import not_ahead
 from eventscope.streaming.tables import write_batch
 
 ALERTS = "alerts"
 MATCHES = "matches"
 OUTCOMES = "outcomes"
+TIMEOUTS = "timeouts"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 LOGIN_BUFFER = "event_seq long, ip string, event_type string, event_time long"
@@ -156,7 +157,7 @@ class FailRunProcessor(StatefulProcessor):
         rows.sort(key=lambda r: (r[3], r[0]))
         fails = [i for i, r in enumerate(rows) if r[2] == "fail"]
         out = []
-        for k, i in enumerate(fails[: len(fails) - self.times]):
+        for k, i in enumerate(fails[: max(len(fails) - self.times, 0)]):
             seq, ip, _, begin = rows[i]
             if begin > horizon:
                 break
@@ -267,36 +268,41 @@ class OrderTimeoutProcessor(StatefulProcessor):
         pass
 
 
-def _keyed(events: DataFrame, key: str, delay: str, max_ahead: str = "1 day") -> DataFrame:
-    """Drop rows without key or time, stamp event time, de-duplicate copies within the delay.
-
-    Rows stamped more than ``max_ahead`` past the current time are left out: one
-    far-future time (milliseconds read as seconds) would otherwise push the
-    watermark past every open buffer and make all later rows late.
-    """
-    return (
-        events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
-        .withColumn("ts", F.timestamp_seconds("event_time"))
-        .where(not_ahead("ts", F.current_timestamp(), max_ahead))
-        .withWatermark("ts", delay)
-        .dropDuplicatesWithinWatermark(["event_seq"])
-    )
-
-
 def _run(
     events: DataFrame,
     key: str,
     processor: StatefulProcessor,
     schema: str,
-    out_path: str,
+    out_dir: str,
+    table: str,
     checkpoint: str,
     trigger: dict | None,
-) -> StreamingQuery:
+    delay: str,
+    max_ahead: str,
+    only: str = "true",
+) -> StreamJob:
+    """Run ``processor`` per ``key`` and store its rows that satisfy ``only`` in ``out_dir/table``.
+
+    Rows without key or time are ignored and copies count once. Rows stamped more than ``max_ahead`` past their
+    ``arrived_at`` (past the clock, where the feed has no such column) are set aside.
+    """
     spark = events.sparkSession
     # Per-key list state and timers need the RocksDB state store.
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    results = events.groupBy(key).transformWithStateInPandas(
+    known = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
+    ts = epoch_seconds_to_ts(F.col("event_time"))
+    arrived = "arrived_at" if "arrived_at" in events.columns else None
+    # A time beyond the timestamp range is ahead if it is positive.
+    ahead = is_ahead(ts, arrived, max_ahead) | (ts.isNull() & (F.col("event_time") > 0))
+    timely = (
+        known.where(~ahead & ts.isNotNull())
+        .withColumn("ts", ts)
+        .withWatermark("ts", delay)
+        .dropDuplicatesWithinWatermark(["event_seq"])
+        .select(key, *processor.COLUMNS)
+    )
+    results = timely.groupBy(key).transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=schema,
         outputMode="Append",
@@ -304,36 +310,43 @@ def _run(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_path, batch_id)
+        write_batch(batch, os.path.join(out_dir, table), batch_id)
 
-    return _start(results, per_batch, checkpoint, trigger, None)
+    main = _start(results.where(only), per_batch, checkpoint, trigger, None)
+    return with_set_aside(main, known.where(ahead), out_dir, checkpoint, trigger)
 
 
 def start_repeated_logins(
     logins: DataFrame, out_dir: str, checkpoint: str, gap_s: int = 2, delay: str = "10 seconds",
-    trigger: dict | None = None,
-) -> StreamingQuery:
+    max_ahead: str = "1 day", trigger: dict | None = None,
+) -> StreamJob:
     """Repeated-login alerts with per-user buffers drained by event-time timers."""
-    events = _keyed(logins, "user_id", delay).select("user_id", *TimerDrainProcessor.COLUMNS)
-    return _run(events, "user_id", TimerDrainProcessor(gap_s), ALERT_SCHEMA,
-                os.path.join(out_dir, ALERTS), checkpoint, trigger)
+    return _run(logins, "user_id", TimerDrainProcessor(gap_s), ALERT_SCHEMA, out_dir, ALERTS, checkpoint,
+                trigger, delay, max_ahead)
 
 
 def start_login_fail_pattern(
     logins: DataFrame, out_dir: str, checkpoint: str, times: int = 4, within_s: int = 10,
-    delay: str = "10 seconds", trigger: dict | None = None,
-) -> StreamingQuery:
+    delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
+) -> StreamJob:
     """The failure-run pattern matched per user in event-time order."""
-    events = _keyed(logins, "user_id", delay).select("user_id", *FailRunProcessor.COLUMNS)
-    return _run(events, "user_id", FailRunProcessor(times, within_s), MATCH_SCHEMA,
-                os.path.join(out_dir, MATCHES), checkpoint, trigger)
+    return _run(logins, "user_id", FailRunProcessor(times, within_s), MATCH_SCHEMA, out_dir, MATCHES, checkpoint,
+                trigger, delay, max_ahead)
 
 
 def start_order_outcomes(
     orders: DataFrame, out_dir: str, checkpoint: str, within_s: int = 900,
-    delay: str = "10 seconds", trigger: dict | None = None,
-) -> StreamingQuery:
+    delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
+) -> StreamJob:
     """Order success or timeout, a timeout emitted once the watermark passes the deadline."""
-    events = _keyed(orders, "order_id", delay).select("order_id", *OrderTimeoutProcessor.COLUMNS)
-    return _run(events, "order_id", OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA,
-                os.path.join(out_dir, OUTCOMES), checkpoint, trigger)
+    return _run(orders, "order_id", OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, OUTCOMES, checkpoint,
+                trigger, delay, max_ahead)
+
+
+def start_order_timeouts(
+    orders: DataFrame, out_dir: str, checkpoint: str, within_s: int = 900,
+    delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
+) -> StreamJob:
+    """Only the orders not paid in time, in a table of their own."""
+    return _run(orders, "order_id", OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, TIMEOUTS, checkpoint,
+                trigger, delay, max_ahead, only="status = 'timeout'")

@@ -7,10 +7,13 @@ import os
 import shutil
 import time
 
+from pyspark.sql import functions as F
+
 from eventscope.operators import ingest
 from eventscope.plans import behavior, logins, orders
-from eventscope.sources.tables import BEHAVIOR_FEED, LOGIN_EVENTS, ORDER_EVENTS
+from eventscope.sources.tables import BEHAVIOR_FEED, LOGIN_EVENTS, ORDER_EVENTS, SCHEMAS
 from eventscope.streaming import ranking, stateful, upsert
+from eventscope.streaming.ahead import SET_ASIDE
 from eventscope.streaming.sources import feed_files
 
 # A time after every test row but not ahead of the clock: moves the watermark past
@@ -35,12 +38,14 @@ def _run(start, spark, folder, table, out, ck):
 
 
 def _burst_logins():
-    """Made-up login attempts: bursts of failures for three accounts."""
+    """Made-up login attempts: bursts of failures for four accounts."""
     rows, seq = [], 0
     for user, base in ((1, 1000), (2, 1003), (7, 1100)):
         for j, kind in enumerate(["fail", "fail", "success", "fail", "fail", "fail", "fail", "success"]):
             rows.append((seq, user, f"10.0.0.{j}", kind, base + j // 2))
             seq += 1
+    # One account with fewer failures than a run needs.
+    rows += [(seq + j, 8, "10.0.1.1", "fail", 1200 + j) for j in range(3)]
     return rows
 
 
@@ -136,6 +141,31 @@ def test_far_future_time_does_not_stall_the_stream(spark, scratch_dir):
     want = logins.repeated_logins_from(spark.createDataFrame(rows, LOGIN_EVENTS))
     assert want.count() > 0
     assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+    aside = spark.read.parquet(os.path.join(out, SET_ASIDE)).drop("batch_id")
+    assert [tuple(r) for r in aside.collect()] == [glitch]
+
+
+def test_url_ranking_counts_lines_until_ten_seconds_after_the_window(spark, scratch_dir):
+    """Two runs with a restart: a line 50 s behind still counts, one set far ahead is kept apart."""
+    day = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+
+    def line(no, second, url, ahead_days=0, received=None):
+        at = day + dt.timedelta(days=ahead_days, seconds=second)
+        text = f"10.0.0.1 - - {at:%d/%m/%Y:%H:%M:%S} +0000 GET {url}"
+        return ("a.log", no, text, day + dt.timedelta(seconds=received or second))
+
+    # Made-up requests; the first is shipped twice.
+    first = [line(1, 5, "/a"), line(1, 5, "/a"), line(2, 58, "/b"), line(3, 58, "/c", ahead_days=2)]
+    second = [line(4, 8, "/b", received=59), line(5, 59, "/b"), line(6, 86_000, "/z")]
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    for name, rows in (("a", first), ("b", second)):
+        spark.createDataFrame(rows, SCHEMAS["access_log_feed"]).coalesce(1).write.parquet(os.path.join(folder, name))
+        _run(ranking.start_top_urls, spark, folder, "access_log_feed", out, ck)
+    ranked = spark.read.parquet(os.path.join(out, ranking.RANKED))
+    minute = ranked.where(ranked.window_end == F.lit(day + dt.timedelta(seconds=60)))
+    assert sorted((r["rank"], r.url, r.request_count) for r in minute.collect()) == [(1, "/b", 3), (2, "/a", 1)]
+    assert ranked.count() == ranked.select("window_end", "rank").distinct().count()
+    assert [r.line_no for r in spark.read.parquet(os.path.join(out, SET_ASIDE)).collect()] == [3]
 
 
 def test_hot_items_stream_writes_reports(spark, scratch_dir):
