@@ -1,19 +1,15 @@
 """Per-key event-sequence operators: timer drains, strict-next runs and followed-by.
 
-All three order each key's events by ``(time, seq)`` and look a bounded distance
-back or forward in time (except followed-by, see below). Partitioning by the key
-alone would put every event of a hot key (a shared account, a crawler) into one
-sorted task, so events are partitioned by ``(key, time bucket)`` instead. An event
-close enough to a bucket edge to be needed as context by the neighbouring bucket
-is copied into it; every result is then taken only from the event's own ("home")
-bucket. With buckets much longer than the look-around horizon almost no event is
+All order each key's events by ``(time, seq)``. Timer drains and runs look a bounded distance back or forward in
+time. Partitioning by the key alone would put every event of a hot key (a shared account, a crawler) into one
+sorted task, so their events are partitioned by ``(key, time bucket)`` instead. An event close enough to a bucket
+edge to be needed as context by the neighbouring bucket is copied into it; every result is then taken only from
+the event's own ("home") bucket. With buckets much longer than the look-around horizon almost no event is
 copied, and the largest sorted group is one key's events of one bucket.
 
-``followed_by`` has no horizon (the next payment may come days later): it finds
-the next target inside the bucket with a reversed running ``min``, then fills the
-rest from a per-(key, bucket) summary whose suffix ``min`` over later buckets is
-joined back. That summary has one row per key and bucket, so its size is bounded
-by the time span, not by the number of events.
+``followed_by`` and ``first_before`` have no horizon (a payment may come days later). They are meant for keys with
+few events each, such as orders, and scan each key once: one shuffle, or none if the events are already
+partitioned by the key. Their windows spill to disk, so a longer key is slow but safe.
 """
 
 from __future__ import annotations
@@ -32,9 +28,6 @@ BUCKET = "_bucket"
 # third of all events to a small slice per task (a week has 10,080 buckets), while
 # the copies made for a 2 s or 10 s horizon stay a small fraction of the rows.
 DEFAULT_BUCKET_S = 60
-# Bucket of followed-by, which copies nothing: its per-(key, bucket) summary grows
-# with the number of buckets, so these are coarser.
-FOLLOW_BUCKET_S = 600
 
 
 def dedupe_copies(df: DataFrame, key: str) -> DataFrame:
@@ -187,83 +180,37 @@ def next_within(
 
 
 def followed_by(
-    events: DataFrame,
-    key: str,
-    time_s: str,
-    seq: str,
-    is_anchor: Column,
-    is_target: Column,
-    bucket_s: int = FOLLOW_BUCKET_S,
+    events: DataFrame, key: str, time_s: str, seq: str, is_anchor: Column, is_target: Column
 ) -> DataFrame:
     """For every anchor event, the time of the first target event after it, same key.
 
-    Order is ``(time, seq)``; "after" is strict, so a target with an equal time
-    but a lower ``seq`` comes before the anchor. One target may follow several
-    anchors. Returns the anchor rows with ``next_time_s`` (null when no target
-    follows). Only times are aggregated, so every step is a hash aggregate or a
-    running ``min`` over a long.
+    Order is ``(time, seq)``; "after" is strict, so a target with an equal time but a lower ``seq`` comes before
+    the anchor. One target may follow several anchors. Returns the anchor rows with ``next_time_s`` (null when no
+    target follows), found by scanning each key backwards with a running ``min``.
     """
-    target_time = F.when(is_target, F.col(time_s))
-    rows = (
-        events.where(is_anchor | is_target)
-        .withColumn(BUCKET, floor_div(F.col(time_s), bucket_s))
-        .withColumn("_anchor", F.coalesce(is_anchor, F.lit(False)))
-        .withColumn("_target", target_time)
-    )
-    # Within a bucket: min over all later rows, scanning the bucket backwards.
     later_rows = (
-        Window.partitionBy(key, BUCKET)
-        .orderBy(F.col(time_s).desc(), F.col(seq).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    in_bucket = rows.withColumn("_in_bucket", F.min("_target").over(later_rows))
-    # Across buckets: the first target of every later bucket of the key. The
-    # per-bucket table has one row per (key, bucket), so even a hot key's suffix
-    # scan is bounded by its time span.
-    per_bucket = rows.groupBy(key, BUCKET).agg(F.min("_target").alias("_first"))
-    later_buckets = (
         Window.partitionBy(key)
-        .orderBy(F.col(BUCKET).desc())
+        .orderBy(F.col(time_s).desc(), F.col(seq).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    suffix = per_bucket.select(
-        key, BUCKET, F.min("_first").over(later_buckets).alias("_later")
-    )
-    anchors = in_bucket.where("_anchor").join(suffix, [key, BUCKET], "left")
-    return anchors.select(
-        *events.columns,
-        F.coalesce(F.col("_in_bucket"), F.col("_later")).alias("next_time_s"),
-    )
+    next_time = F.min(F.when(is_target, F.col(time_s))).over(later_rows)
+    return events.where(is_anchor | is_target).withColumn("next_time_s", next_time).where(is_anchor)
 
 
 def first_before(
-    events: DataFrame,
-    key: str,
-    time_s: str,
-    seq: str,
-    is_anchor: Column,
-    is_target: Column,
+    events: DataFrame, key: str, time_s: str, seq: str, is_anchor: Column, is_target: Column
 ) -> DataFrame:
     """For every target event, whether an anchor of the same key comes before it.
 
-    Returns the target rows with ``has_anchor`` (the key has any anchor) and
-    ``anchored`` (some anchor precedes the target in ``(time, seq)`` order). The
-    per-key first anchor is a partial aggregate; joining it back is a plain
-    equi-join that adaptive execution splits when one key is heavily skewed.
+    Returns the target rows with ``has_anchor`` (the key has any anchor) and ``anchored`` (some anchor precedes
+    the target in ``(time, seq)`` order).
     """
-    anchors = events.where(is_anchor)
-    first_time = anchors.groupBy(key).agg(F.min(time_s).alias("_t"))
-    # The lowest seq among the anchors at the first time (a hash aggregate again).
-    first = (
-        anchors.join(first_time, key)
-        .where(F.col(time_s) == F.col("_t"))
-        .groupBy(key, "_t")
-        .agg(F.min(seq).alias("_s"))
-    )
-    targets = events.where(is_target).join(first, key, "left")
-    before = (F.col("_t") < F.col(time_s)) | ((F.col("_t") == F.col(time_s)) & (F.col("_s") < F.col(seq)))
-    return targets.select(
-        *events.columns,
-        F.col("_t").isNotNull().alias("has_anchor"),
-        F.coalesce(before, F.lit(False)).alias("anchored"),
+    whole_key = Window.partitionBy(key)
+    earlier_rows = whole_key.orderBy(time_s, seq).rowsBetween(Window.unboundedPreceding, -1)
+    anchor = F.coalesce(is_anchor, F.lit(False))
+    return (
+        events.where(is_anchor | is_target)
+        .withColumn("has_anchor", F.max(anchor).over(whole_key))
+        .withColumn("anchored", F.coalesce(F.max(anchor).over(earlier_rows), F.lit(False)))
+        .where(is_target)
     )

@@ -16,8 +16,11 @@ TIMEOUT = "timeout"
 
 
 def clean_orders(events: DataFrame) -> DataFrame:
-    """Drop rows without a time and keep one row per ``event_seq``."""
-    return dedupe_copies(events.where(F.col("event_time").isNotNull()), "event_seq")
+    """Drop rows without a time and keep one row per ``event_seq``.
+
+    Rows are partitioned by order first, which serves both this step and the windows per order after it.
+    """
+    return dedupe_copies(events.where(F.col("event_time").isNotNull()).repartition("order_id"), "event_seq")
 
 
 def order_outcomes_from(events: DataFrame, within_s: int = 900) -> DataFrame:

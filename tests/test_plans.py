@@ -38,3 +38,10 @@ def test_batch_plan_shape(spark, small_dir, name):
 def test_page_view_filter_reaches_the_scan(spark, small_dir):
     plan = _plan(JOBS["hot_items"](spark, small_dir))
     assert "StringContains(line,,pv,)" in plan
+
+
+@pytest.mark.parametrize("name", ["order_outcomes", "order_timeouts", "unmatched_payments"])
+def test_order_jobs_scan_and_shuffle_once(spark, small_dir, name):
+    plan = _plan(JOBS[name](spark, small_dir))
+    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 1
+    assert plan.count("FileScan") == 1

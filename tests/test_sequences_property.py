@@ -77,8 +77,8 @@ def test_strict_then_repeat_matches_brute_force(spark, events, times, within, bu
 
 
 @SETTINGS
-@given(events=EVENTS, bucket=st.integers(3, 9))
-def test_followed_by_matches_brute_force(spark, events, bucket):
+@given(events=EVENTS)
+def test_followed_by_matches_brute_force(spark, events):
     want = Counter()
     for k, seq in _by_key(_rows(events)).items():
         for i, r in enumerate(seq):
@@ -86,9 +86,7 @@ def test_followed_by_matches_brute_force(spark, events, bucket):
                 nxt = next((p for p in seq[i + 1:] if p["kind"] == "pay"), None)
                 want[(k, r["seq"], nxt and nxt["t"])] += 1
     kind = F.col("kind")
-    got = seq_ops.followed_by(
-        _df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay", bucket_s=bucket
-    )
+    got = seq_ops.followed_by(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay")
     assert Counter(tuple(r) for r in got.select("k", "event_seq", "next_time_s").collect()) == want
 
 
