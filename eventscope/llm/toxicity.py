@@ -4,6 +4,8 @@ The kernel compares words by their character triples, gaps allowed: a triple spr
 less. So an insult still resembles itself with characters inserted, dropped or repeated. Landmarks are words that
 set labelled toxic texts apart. A text is described by its best likeness to each landmark, mapped through the
 landmarks' own kernel matrix; a linear machine learns from labelled texts, and its margin becomes a probability.
+Two powers of the kernel are added up: the lower one forgives changed spellings, the higher one tells an insult from
+ordinary words built of the same syllables.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from eventscope.llm.texts import SEPARATORS, flat_text, text_blocks, word_hashes
 GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 DECAY = 0.6
 SHARPNESS = 2
+#: Powers of the sharpened likeness, and the scale of the features that each one gives.
+POWERS = {1: 1.0, 5: 0.2}
 LEAST_LIKENESS = 0.6
 LANDMARKS = 96
 TRAINING_TEXTS = 20_000
@@ -49,6 +53,12 @@ def _triples(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return keys[first] >> 24, keys[first] & 0xFFFFFF, np.add.reduceat(weights, first) if len(keys) else weights
 
 
+def _inverse_root(kernel: np.ndarray) -> np.ndarray:
+    """The inverse square root of a symmetric matrix, with small and negative eigenvalues raised."""
+    values, vectors = np.linalg.eigh(kernel)
+    return vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
+
+
 @dataclass
 class Landmarks:
     """Words to compare with: their triples, and a row of weights per triple with a column per word."""
@@ -77,8 +87,11 @@ class Landmarks:
         self.known = np.zeros(self.base**3, bool)
         self.known[(parts[0] * self.base + parts[1]) * self.base + parts[2]] = True
         own = self.likeness(data, starts, ends)
-        values, vectors = np.linalg.eigh((own + own.T) / 2)
-        self.root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T if len(own) else own
+        self.roots = [_inverse_root((own**power + own.T**power) / 2) for power in POWERS]
+
+    def mapped(self, best: np.ndarray) -> np.ndarray:
+        """Likenesses of texts (rows) to the landmarks as features whose inner products follow the summed kernels."""
+        return np.column_stack([scale * best**power @ root for (power, scale), root in zip(POWERS.items(), self.roots)])
 
     def likeness(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The kernel of each word with each landmark, normalised to 1 for equal words and sharpened."""
@@ -139,7 +152,7 @@ def text_features(block: pa.RecordBatch, landmarks: Landmarks) -> np.ndarray:
         if len(rows):
             new = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
             best[text[new]] = np.maximum.reduceat(like[rows], new, axis=0)
-    return best @ landmarks.root
+    return landmarks.mapped(best)
 
 
 def fit_margin(features: np.ndarray, toxic: np.ndarray, penalty: float = 0.02) -> np.ndarray:
@@ -229,7 +242,7 @@ def fit_toxicity(labelled: DataFrame, most_texts: int = TRAINING_TEXTS) -> Toxic
     toxic = table.column("toxic").to_numpy() == 1
     share = toxic.mean() if len(toxic) else 0.0
     if not landmarks.words or share in (0.0, 1.0):
-        return ToxicityModel(landmarks, np.zeros(len(landmarks.words) + 1), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+        return ToxicityModel(landmarks, np.zeros(len(POWERS) * len(landmarks.words) + 1), 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     features = table.column("features").combine_chunks().flatten().to_numpy().reshape(len(toxic), -1).astype(float)
     weights = fit_margin(features, toxic)
     return ToxicityModel(landmarks, weights, *fit_probability(features @ weights[:-1] + weights[-1], toxic))
