@@ -25,6 +25,7 @@ from pyspark.sql.streaming.stateful_processor import (
 )
 
 from eventscope.functions.parsing import epoch_seconds_to_ts
+from eventscope.operators.sequences import BUCKET, HOME, with_time_buckets
 from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
 from eventscope.streaming.tables import write_batch
@@ -35,6 +36,9 @@ OUTCOMES = "outcomes"
 TIMEOUTS = "timeouts"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Seconds of a user's attempts that are decided together; an alert waits for the end of its bucket.
+LOGIN_BUCKET_S = 30
+
 LOGIN_BUFFER = "event_seq long, ip string, event_type string, event_time long"
 ORDER_BUFFER = "event_seq long, event_type string, event_time long"
 
@@ -63,18 +67,26 @@ def _fresh(rows: Iterator[pd.DataFrame], columns: list[str], watermark_ms: int)
     return new[new["event_time"] * 1000 >= watermark_ms]
 
 
-class TimerDrainProcessor(StatefulProcessor):
-    """Buffer a user's attempts; a timer ``gap_s`` after each one drains the buffer.
+class LoginBucketProcessor(StatefulProcessor):
+    """Gather a user's attempts of one time bucket and decide them in one pass once they are final.
 
-    When a timer at ``T`` fires, every buffered attempt at or before ``T`` leaves
-    the buffer together; more than one attempt raises an alert carrying the one
-    with the lowest ``event_seq``.
+    Attempts near a bucket's edge are also given to the neighbour that needs them (see
+    :func:`~eventscope.operators.sequences.with_time_buckets`), so buckets are decided alone and a busy
+    account is spread over many of them. The one timer of a bucket fires when no attempt that it needs can
+    still arrive; then its state is cleared.
     """
 
     COLUMNS = ["event_seq", "ip", "event_type", "event_time"]
+    #: Seconds that a result may look back before and ahead after its first attempt.
+    back_s = 0
+    ahead_s = 0
+
+    def __init__(self, bucket_s: int = LOGIN_BUCKET_S):
+        self.bucket_s = bucket_s
 
-    def __init__(self, gap_s: int = 2):
-        self.gap_s = gap_s
+    def results(self, user, attempts: list[tuple], start: int, end: int) -> pd.DataFrame | None:
+        """Rows for ``attempts`` (by time, then number) whose result begins in ``[start, end)``."""
+        raise NotImplementedError
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
@@ -84,117 +96,98 @@ class TimerDrainProcessor(StatefulProcessor):
         new = _fresh(rows, self.COLUMNS, timerValues.getCurrentWatermarkInMs())
         if len(new):
             self.buffer.appendList([tuple(r) for r in new.itertuples(index=False)])
-            for t in sorted(set(new["event_time"].tolist())):
-                self.handle.registerTimer((int(t) + self.gap_s) * 1000)
+            self.handle.registerTimer(((int(key[1]) + 1) * self.bucket_s + self.ahead_s) * 1000)
         return iter([])
 
     def handleExpiredTimer(
         self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        fire_s = expiredTimerInfo.getExpiryTimeInMs() // 1000
-        rows = list(self.buffer.get()) if self.buffer.exists() else []
-        buf = pd.DataFrame(rows, columns=self.COLUMNS)
-        drained = buf[buf["event_time"] <= fire_s]
-        rest = buf[buf["event_time"] > fire_s]
-        if len(rest):
-            self.buffer.put([tuple(r) for r in rest.itertuples(index=False)])
-        else:
-            self.buffer.clear()
-        if len(drained) > 1:
-            first = drained.sort_values("event_seq").iloc[0]
-            yield pd.DataFrame(
-                {
-                    "user_id": [key[0]],
-                    "drain_time": _utc([fire_s]),
-                    "event_count": [len(drained)],
-                    "first_seq": [int(first["event_seq"])],
-                    "first_ip": [first["ip"]],
-                    "first_event_type": [first["event_type"]],
-                    "first_time": _utc([first["event_time"]]),
-                }
-            )
+        attempts = sorted((tuple(r) for r in self.buffer.get()), key=lambda r: (r[3], r[0]))
+        self.buffer.clear()
+        start = int(key[1]) * self.bucket_s
+        found = self.results(key[0], attempts, start, start + self.bucket_s)
+        if found is not None:
+            yield found
 
     def close(self) -> None:
         pass
 
 
-class FailRunProcessor(StatefulProcessor):
-    """Match a failure whose next attempt also failed, ``times`` failures in all after it.
+class TimerDrainProcessor(LoginBucketProcessor):
+    """Attempts that one timer empties from a user's buffer together.
 
-    A failure at ``t`` is decided when the watermark passes ``t + within_s``: by then
-    every attempt that could complete its match has arrived. Attempts before the
-    oldest undecided failure are no longer needed and leave the buffer.
+    Every attempt sets a timer ``gap_s`` later and leaves the buffer with the first timer at or after its own
+    time: the timer of the earliest attempt at most ``gap_s`` before it. More than one attempt raises an alert
+    carrying the one with the lowest ``event_seq``.
     """
 
-    COLUMNS = ["event_seq", "ip", "event_type", "event_time"]
-
-    def __init__(self, times: int = 4, within_s: int = 10):
+    def __init__(self, gap_s: int = 2, bucket_s: int = LOGIN_BUCKET_S):
+        super().__init__(bucket_s)
+        self.gap_s = self.back_s = self.ahead_s = gap_s
+
+    def results(self, user, attempts, start, end):
+        drained, opener = {}, 0
+        for attempt in attempts:
+            while attempts[opener][3] < attempt[3] - self.gap_s:
+                opener += 1
+            drained.setdefault(attempts[opener][3], []).append(attempt)
+        groups = [(t, min(g), len(g)) for t, g in drained.items() if start <= t < end and len(g) > 1]
+        if not groups:
+            return None
+        times, firsts, counts = zip(*groups)
+        seqs, ips, types, first_times = zip(*firsts)
+        return pd.DataFrame(
+            {
+                "user_id": [user] * len(groups),
+                "drain_time": _utc([t + self.gap_s for t in times]),
+                "event_count": list(counts),
+                "first_seq": list(seqs),
+                "first_ip": list(ips),
+                "first_event_type": list(types),
+                "first_time": _utc(first_times),
+            }
+        )
+
+
+class FailRunProcessor(LoginBucketProcessor):
+    """A failure whose next attempt also failed, ``times`` failures in all after it, within ``within_s``."""
+
+    def __init__(self, times: int = 4, within_s: int = 10, bucket_s: int = LOGIN_BUCKET_S):
+        super().__init__(bucket_s)
         self.times = times
-        self.within_s = within_s
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", LOGIN_BUFFER)
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        new = _fresh(rows, self.COLUMNS, timerValues.getCurrentWatermarkInMs())
-        if len(new):
-            self.buffer.appendList([tuple(r) for r in new.itertuples(index=False)])
-            # Successes set timers too: they only give context and must leave the buffer in time.
-            for t in sorted(set(new["event_time"].tolist())):
-                self.handle.registerTimer((int(t) + self.within_s) * 1000)
-        return iter([])
+        self.within_s = self.ahead_s = within_s
 
-    def handleExpiredTimer(
-        self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
-    ) -> Iterator[pd.DataFrame]:
-        # The first timer of a micro-batch decides everything behind the watermark; the others find little left.
-        now_ms = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs())
-        horizon = now_ms // 1000 - self.within_s
-        rows = list(self.buffer.get()) if self.buffer.exists() else []
-        if not any(r[3] <= horizon for r in rows):
-            return
-        rows.sort(key=lambda r: (r[3], r[0]))
-        fails = [i for i, r in enumerate(rows) if r[2] == "fail"]
+    def results(self, user, attempts, start, end):
+        fails = [i for i, attempt in enumerate(attempts) if attempt[2] == "fail"]
         out = []
         for k, i in enumerate(fails[: max(len(fails) - self.times, 0)]):
-            seq, ip, _, begin = rows[i]
-            if begin > horizon:
-                break
-            end = rows[fails[k + self.times]][3]
-            if fails[k + 1] == i + 1 and end - begin < self.within_s:
-                out.append((seq, begin, ip, rows[i + 1][1], rows[i + 1][2], end))
-        rest = [tuple(r) for r in rows if r[3] > horizon]
-        if rest:
-            self.buffer.put(rest)
-        else:
-            self.buffer.clear()
-        if out:
-            seqs, begins, ips, nips, types, ends = zip(*out)
-            yield pd.DataFrame(
-                {
-                    "user_id": [key[0]] * len(out),
-                    "begin_seq": list(seqs),
-                    "begin_time": _utc(begins),
-                    "begin_ip": list(ips),
-                    "next_ip": list(nips),
-                    "event_type": list(types),
-                    "end_time": _utc(ends),
-                }
-            )
-
-    def close(self) -> None:
-        pass
+            seq, ip, _, begin = attempts[i]
+            last = attempts[fails[k + self.times]][3]
+            if start <= begin < end and fails[k + 1] == i + 1 and last - begin < self.within_s:
+                out.append((seq, begin, ip, attempts[i + 1][1], attempts[i + 1][2], last))
+        if not out:
+            return None
+        seqs, begins, ips, nips, types, ends = zip(*out)
+        return pd.DataFrame(
+            {
+                "user_id": [user] * len(out),
+                "begin_seq": list(seqs),
+                "begin_time": _utc(begins),
+                "begin_ip": list(ips),
+                "next_ip": list(nips),
+                "event_type": list(types),
+                "end_time": _utc(ends),
+            }
+        )
 
 
 class OrderTimeoutProcessor(StatefulProcessor):
     """Decide each order creation once its first later payment, or its deadline, is final.
 
-    A creation is decided when the watermark passes either its deadline (no
-    payment in time: ``timeout``) or a payment after it (the first such payment
-    decides: ``success`` if before the deadline). Payments that precede every
-    pending creation and lie behind the watermark can serve nobody and are
-    dropped; the state is cleared when nothing is pending.
+    A creation is decided when the watermark passes either its deadline (no payment in time: ``timeout``) or
+    a payment after it (the first such payment decides: ``success`` if before the deadline). A timeout carries
+    no payment time. Payments that precede every pending creation and lie behind the watermark can serve
+    nobody and are dropped; the state is cleared when nothing is pending.
     """
 
     COLUMNS = ["event_seq", "event_type", "event_time"]
@@ -211,55 +204,44 @@ class OrderTimeoutProcessor(StatefulProcessor):
         new = new[new["event_type"].isin(["create", "pay"])]
         if len(new):
             self.buffer.appendList([tuple(r) for r in new.itertuples(index=False)])
-            for t, kind in zip(new["event_time"].tolist(), new["event_type"].tolist()):
-                due = int(t) + (self.within_s if kind == "create" else 0)
-                self.handle.registerTimer(due * 1000)
+            # A payment counts from the next second on: then no other event of its second can arrive.
+            waits = new["event_type"].map({"create": self.within_s, "pay": 1})
+            for due in set((new["event_time"] + waits).tolist()):
+                self.handle.registerTimer(int(due) * 1000)
         return iter([])
 
     def handleExpiredTimer(
         self, key, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[pd.DataFrame]:
-        now_s = expiredTimerInfo.getExpiryTimeInMs() // 1000
-        rows = list(self.buffer.get()) if self.buffer.exists() else []
-        buf = pd.DataFrame(rows, columns=self.COLUMNS).sort_values(["event_time", "event_seq"])
-        pays = buf[(buf["event_type"] == "pay") & (buf["event_time"] <= now_s)]
-        decided, out = set(), []
-        for c in buf[buf["event_type"] == "create"].itertuples(index=False):
-            later = pays[
-                (pays["event_time"] > c.event_time)
-                | ((pays["event_time"] == c.event_time) & (pays["event_seq"] > c.event_seq))
-            ]
-            deadline = c.event_time + self.within_s
-            if len(later):
-                pay = later["event_time"].iloc[0]
-                status = "success" if pay < deadline else "timeout"
-            elif deadline <= now_s:
-                pay, status = None, "timeout"
+        # The first timer of a micro-batch decides everything behind the watermark; the others find nothing due.
+        final_s = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) // 1000
+        rows = sorted((tuple(r) for r in self.buffer.get()), key=lambda r: (r[2], r[0])) if self.buffer.exists() else []
+        out, rest, paid = [], [], None
+        for row in reversed(rows):
+            seq, kind, t = row
+            if kind == "pay":
+                paid = t if t < final_s else paid
+                rest.append(row)
+            elif paid is not None or t + self.within_s <= final_s:
+                in_time = paid is not None and paid < t + self.within_s
+                out.append((seq, t, t + self.within_s, paid if in_time else None, "success" if in_time else "timeout"))
             else:
-                continue
-            decided.add(c.event_seq)
-            out.append((c.event_seq, c.event_time, deadline, pay, status))
-        rest = buf[~buf["event_seq"].isin(decided)]
-        pending = rest[rest["event_type"] == "create"]
-        if len(pending):
-            first = pending.iloc[0]
-            keep = (rest["event_type"] == "create") | (rest["event_time"] >= first["event_time"])
-            rest = rest[keep]
-        else:
-            rest = rest[rest["event_time"] > now_s]
-        if len(rest):
-            self.buffer.put([tuple(r) for r in rest.itertuples(index=False)])
-        else:
+                rest.append(row)
+        while rest and rest[-1][1] == "pay" and rest[-1][2] < final_s:
+            rest.pop()
+        if rest and len(rest) < len(rows):
+            self.buffer.put(rest)
+        elif rows and not rest:
             self.buffer.clear()
         if out:
-            seqs, creates, deadlines, pays_, statuses = zip(*out)
+            seqs, creates, deadlines, pays, statuses = zip(*out)
             yield pd.DataFrame(
                 {
                     "order_id": [key[0]] * len(out),
                     "create_seq": list(seqs),
                     "create_time": _utc(creates),
                     "deadline": _utc(deadlines),
-                    "pay_time": _utc(pays_),
+                    "pay_time": _utc(pays),
                     "status": list(statuses),
                 }
             )
@@ -270,7 +252,7 @@ class OrderTimeoutProcessor(StatefulProcessor):
 
 def _run(
     events: DataFrame,
-    key: str,
+    keys: list[str],
     processor: StatefulProcessor,
     schema: str,
     out_dir: str,
@@ -281,7 +263,7 @@ def _run(
     max_ahead: str,
     only: str = "true",
 ) -> StreamJob:
-    """Run ``processor`` per ``key`` and store its rows that satisfy ``only`` in ``out_dir/table``.
+    """Run ``processor`` per ``keys`` and store its rows that satisfy ``only`` in ``out_dir/table``.
 
     Rows without key or time are ignored and copies count once. Rows stamped more than ``max_ahead`` past their
     ``arrived_at`` (past the clock, where the feed has no such column) are set aside.
@@ -290,7 +272,7 @@ def _run(
     # Per-key list state and timers need the RocksDB state store.
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    known = events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
+    known = events.where(F.col(keys[0]).isNotNull() & F.col("event_time").isNotNull())
     ts = epoch_seconds_to_ts(F.col("event_time"))
     arrived = "arrived_at" if "arrived_at" in events.columns else None
     # A time beyond the timestamp range is ahead if it is positive.
@@ -300,9 +282,11 @@ def _run(
         .withColumn("ts", ts)
         .withWatermark("ts", delay)
         .dropDuplicatesWithinWatermark(["event_seq"])
-        .select(key, *processor.COLUMNS)
+        .select(keys[0], *processor.COLUMNS)
     )
-    results = timely.groupBy(key).transformWithStateInPandas(
+    if isinstance(processor, LoginBucketProcessor):
+        timely = with_time_buckets(timely, "event_time", processor.bucket_s, processor.back_s, processor.ahead_s).drop(HOME)
+    results = timely.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor,
         outputStructType=schema,
         outputMode="Append",
@@ -320,8 +304,8 @@ def start_repeated_logins(
     logins: DataFrame, out_dir: str, checkpoint: str, gap_s: int = 2, delay: str = "10 seconds",
     max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
-    """Repeated-login alerts with per-user buffers drained by event-time timers."""
-    return _run(logins, "user_id", TimerDrainProcessor(gap_s), ALERT_SCHEMA, out_dir, ALERTS, checkpoint,
+    """Repeated-login alerts: a user's attempts that one ``gap_s`` event-time timer empties together."""
+    return _run(logins, ["user_id", BUCKET], TimerDrainProcessor(gap_s), ALERT_SCHEMA, out_dir, ALERTS, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -330,7 +314,7 @@ def start_login_fail_pattern(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """The failure-run pattern matched per user in event-time order."""
-    return _run(logins, "user_id", FailRunProcessor(times, within_s), MATCH_SCHEMA, out_dir, MATCHES, checkpoint,
+    return _run(logins, ["user_id", BUCKET], FailRunProcessor(times, within_s), MATCH_SCHEMA, out_dir, MATCHES, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -339,7 +323,7 @@ def start_order_outcomes(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """Order success or timeout, a timeout emitted once the watermark passes the deadline."""
-    return _run(orders, "order_id", OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, OUTCOMES, checkpoint,
+    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, OUTCOMES, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -348,5 +332,5 @@ def start_order_timeouts(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """Only the orders not paid in time, in a table of their own."""
-    return _run(orders, "order_id", OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, TIMEOUTS, checkpoint,
+    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, TIMEOUTS, checkpoint,
                 trigger, delay, max_ahead, only="status = 'timeout'")
