@@ -13,10 +13,13 @@ from eventscope.streaming.tables import write_batch
 EVENTS = "events"
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(stream: DataFrame, per_batch, checkpoint: str, trigger: dict | None, name: str | None):
-    writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+def _start(stream: DataFrame, per_batch, checkpoint: str, trigger: dict | None, name: str | None, mode: str = "append"):
+    # RocksDB keeps state on disk, not in the executors' heap; list state and timers need it.
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger:

@@ -30,7 +30,9 @@ def windowed_counts(
 ) -> DataFrame:
     """Streaming counts per key and sliding window, final once the watermark passes.
 
-    ``delay=None`` keeps a watermark the caller already set on ``ts``.
+    ``delay=None`` keeps a watermark the caller already set on ``ts``. Events are counted per window, not per
+    slide step first as in the batch jobs: a step is final before the later windows that hold it, so a late
+    event would be missing from windows that are still open.
     """
     if delay is not None:
         events = events.withWatermark(ts, delay)

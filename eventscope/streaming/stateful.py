@@ -34,7 +34,6 @@ ALERTS = "alerts"
 MATCHES = "matches"
 OUTCOMES = "outcomes"
 TIMEOUTS = "timeouts"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 #: Seconds of a user's attempts that are decided together; an alert waits for the end of its bucket.
 LOGIN_BUCKET_S = 30
@@ -250,6 +249,30 @@ class OrderTimeoutProcessor(StatefulProcessor):
         pass
 
 
+class OrderHistoryProcessor(StatefulProcessor):
+    """Keep every order's events; when new ones arrive, return all of that order's events so far.
+
+    An event seen before is ignored. State grows with the orders, but a micro-batch reads only those it touches.
+    """
+
+    COLUMNS = ["event_seq", "event_type", "event_time"]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.events = handle.getListState("events", ORDER_BUFFER)
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        known = {r[0]: tuple(r) for r in self.events.get()} if self.events.exists() else {}
+        new = {r[0]: tuple(r) for pdf in rows for r in pdf[self.COLUMNS].itertuples(index=False) if r[0] not in known}
+        if new:
+            self.events.appendList(list(new.values()))
+            every = pd.DataFrame([*known.values(), *new.values()], columns=self.COLUMNS)
+            every.insert(0, "order_id", key[0])
+            yield every
+
+    def close(self) -> None:
+        pass
+
+
 def _run(
     events: DataFrame,
     keys: list[str],
@@ -268,10 +291,6 @@ def _run(
     Rows without key or time are ignored and copies count once. Rows stamped more than ``max_ahead`` past their
     ``arrived_at`` (past the clock, where the feed has no such column) are set aside.
     """
-    spark = events.sparkSession
-    # Per-key list state and timers need the RocksDB state store.
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     known = events.where(F.col(keys[0]).isNotNull() & F.col("event_time").isNotNull())
     ts = epoch_seconds_to_ts(F.col("event_time"))
     arrived = "arrived_at" if "arrived_at" in events.columns else None

@@ -212,3 +212,27 @@ def test_upsert_stopped_inside_a_swap_loses_nothing(spark, scratch_dir, monkeypa
     got = spark.read.parquet(os.path.join(out, upsert.RESULT)).drop(upsert.DAY)
     want = behavior.ranked_behavior(spark.createDataFrame(rows, BEHAVIOR_FEED))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+
+
+def test_order_upsert_admits_late_and_repeated_events_after_a_restart(spark, scratch_dir):
+    """A payment and an earlier creation arrive only after the order's first status was stored."""
+    first = [(0, 1, "create", 1000), (1, 2, "create", 1000), (2, 2, "pay", 1500), (3, 3, "pay", 90_000)]
+    second = [(1, 2, "create", 1000), (4, 1, "pay", 1200), (5, 3, "create", 89_000), (6, 2, "create", 900), (7, 4, None, 5)]
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    for k, part in enumerate((first, second)):
+        spark.createDataFrame(part, ORDER_EVENTS).coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+        _run(upsert.start_order_upsert, spark, folder, "order_events", out, ck)
+        got = spark.read.parquet(os.path.join(out, upsert.RESULT)).drop(upsert.DAY)
+        want = orders.order_outcomes_from(spark.createDataFrame((first + second) if k else first, ORDER_EVENTS))
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
+
+
+def test_a_login_run_across_time_buckets_is_found_once():
+    """Made-up attempts around second 30, where one bucket ends and the next begins."""
+    attempts = [(k, "10.0.0.1", "fail", 27 + k) for k in range(6)]
+    runs, drains = stateful.FailRunProcessor(bucket_s=30), stateful.TimerDrainProcessor(bucket_s=30)
+    found = [runs.results(1, attempts, start, start + 30) for start in (0, 30)]
+    assert found[0].begin_seq.tolist() == [0, 1] and found[1] is None
+    emptied = [drains.results(1, attempts, start, start + 30) for start in (0, 30)]
+    counts = [dict(zip(f.first_seq, f.event_count)) for f in emptied if f is not None]
+    assert counts == [{0: 3}]
