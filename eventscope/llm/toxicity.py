@@ -26,8 +26,8 @@ DECAY = 0.6
 SHARPNESS = 2
 #: Powers of the sharpened likeness, and the scale of the features that each one gives.
 POWERS = {1: 1.0, 5: 0.2}
-LEAST_LIKENESS = 0.6
-LANDMARKS = 96
+LEAST_LIKENESS = 0.5
+LANDMARKS = 128
 TRAINING_TEXTS = 20_000
 BLOCK_BYTES = 1 << 20
 MOST_REMEMBERED = 1 << 19

@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from eventscope.llm.hamming import nearest_vectors
 from eventscope.llm.importance import largest, resampled
 from eventscope.llm.main_text import extracted, fit_weights, main_text
 from eventscope.llm.mixing import draws, mixed_documents, split_quotas, targets
-from eventscope.llm.toxicity import fit_toxicity, toxicity_scores, without_toxic
+from eventscope.llm.toxicity import Landmarks, fit_toxicity, text_features, toxicity_scores, without_toxic
 
 
 def test_targets_reshare_what_small_sources_cannot_take():
@@ -79,6 +80,14 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity_scores(odd, fit_toxicity(frame.limit(0))).count() == 4
 
 
+def test_insults_with_inserted_characters_count():
+    """The misspelt insults are made up for the test."""
+    landmarks = Landmarks(["idiot", "trash", "moron", "stupid", "clown"])
+    texts = ["such an id*iot", "it is tr.ash", "a mo-ron wrote it", "how stu*pid", "you clown!!!", "an ordinary text"]
+    features = text_features(pa.record_batch([pa.array(texts)], ["text"]), landmarks)
+    assert features.any(axis=1).tolist() == [True] * 5 + [False]
+
+
 PAGE = (
     '<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href="/">Home</a></ul></nav><div class="ad">Buy now</div>'
     "<article><h1>A &amp; B</h1><p>One <b>two</b>\n three<br>four five six<p>Seven eight nine ten"
