@@ -3,7 +3,8 @@
 A page is a row of words and tags. Words score by where they stand, tags score below zero, and one linear scan finds
 the contiguous region with the largest sum. The weights come from pages whose markup says where their article
 is: each place scores by how much oftener its words lie inside an article than outside. Parts that are never
-article text, such as menus, adverts or comments, are left out of the region too.
+article text, such as menus, adverts or comments, neither score nor enter the text. Where the region lies in an
+article element, all of that element belongs to it.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from eventscope.llm.texts import text_blocks
 SAMPLE_PAGES = 2_000
 MOST_PLACES = 2_000
 MOST_WEIGHT = 4.0
-UNSEEN_WORD, UNSEEN_TAG = 0.5, -1.0
+UNSEEN_WORD, UNSEEN_TAG = 0.5, -MOST_WEIGHT / 8
 BLOCK_BYTES = 1 << 22
 
 #: Elements whose content is never text of the page, or only text of its controls.
@@ -36,11 +37,11 @@ INLINE = {
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in class, id and role that name parts around an article.
+#: Whole names in class, id and role of parts around an article.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|menu|nav|navbar"
+    r"(?:^|\s)(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|menu|nav|navbar"
     r"|navigation|newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"|subscribe|toolbar|widget)(?:$|\s)",
     re.I,
 )
 
@@ -53,74 +54,108 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]
 _HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*[\"']?true)", re.I)
 
 
+class Element:
+    """An element of a page: its place for scoring, the article around it, and the range of its parts."""
+
+    __slots__ = ("parent", "tag", "place", "article", "hidden", "around", "usable", "first", "last", "words")
+
+    def __init__(self, parent: Element | None, tag: str, place: str, hidden: bool, around: bool, first: int):
+        self.parent, self.tag, self.place, self.hidden, self.around = parent, tag, place, hidden, around
+        self.first = self.last = first
+        self.usable, self.words = True, 0
+        outer = parent.article if parent else None
+        # An article says more than the main element around it, and an article within an article is a piece of it.
+        self.article = self if tag in ARTICLE and (not outer or outer.tag == "main") else outer
+
+
 class Part:
-    """A tag or a stretch of text: its place for scoring, its words, and whether it may be article text."""
+    """A tag or a stretch of text: its element, its place for scoring, and its words."""
 
-    __slots__ = ("place", "text", "words", "inside", "usable", "breaks")
+    __slots__ = ("element", "place", "text", "words", "breaks")
 
-    def __init__(self, place: str, text: str, inside: bool, usable: bool, breaks: bool):
-        self.place, self.text, self.inside, self.usable, self.breaks = place, text, inside, usable, breaks
+    def __init__(self, element: Element, place: str, text: str, breaks: bool):
+        self.element, self.place, self.text, self.breaks = element, place, text, breaks
         self.words = len(text.split())
 
 
-def parts(html: str) -> Iterator[Part]:
+def _judge(elements: list[Element], page: list[Part]) -> None:
+    """Settle which elements may hold article text. What holds the article itself may, whatever its name."""
+    for i, part in enumerate(page):
+        part.element.last = i
+        part.element.words += part.words
+    for e in reversed(elements[1:]):
+        e.parent.last = max(e.parent.last, e.last)
+        e.parent.words += 0 if e.hidden else e.words
+    # Teasers and comments can be articles too, so only the longest one speaks for the elements around it.
+    holders = [max(found, key=lambda e: e.words) for tag in ARTICLE if (found := [e for e in elements if e.tag == tag])]
+    # Some sites put a form around the whole page.
+    for e in holders + [e for e in elements if e.tag == "form" and 2 * e.words > elements[0].words]:
+        while e:
+            e.around, e = False, e.parent
+    for e in elements[1:]:
+        e.usable = e.parent.usable and not e.hidden and not e.around
+
+
+def parts(html: str) -> list[Part]:
     """Tags and texts of a page in order. Unclosed and stray tags are taken as browsers mostly do."""
-    open_: list[tuple[str, str, bool, bool]] = []  # tag, place, inside an article, usable
-    at = 0
+    elements = [Element(None, "", "page", False, False, 0)]
+    open_, page, at = elements[:], [], 0
     while True:
         found = _MARKUP.search(html, at)
         text = html[at : found.start() if found else len(html)]
-        _, place, inside, usable = open_[-1] if open_ else ("", "page", False, True)
         if text:
-            yield Part(place, unescape(text), inside, usable, False)
+            page.append(Part(open_[-1], open_[-1].place, unescape(text), False))
         if not found:
-            return
+            break
         at = found.end()
         if found[0].startswith("<![CDATA["):
-            yield Part(place, found[0][9:].removesuffix("]]>"), inside, usable, False)
+            page.append(Part(open_[-1], open_[-1].place, found[0][9:].removesuffix("]]>"), False))
             continue
         closing, tag, rest = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
         if not tag:
             continue
         tag = tag.lower()
         breaks = tag not in INLINE and tag != "br"
-        yield Part(f"<{tag}>", " " if tag == "br" else "", inside, usable, breaks)
-        if closing:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == tag:
+        if closing or tag in VOID or rest.endswith("/"):
+            page.append(Part(open_[-1], f"<{tag}>", " " if tag == "br" else "", breaks))
+            for depth in range(len(open_) - 1, 0, -1) if closing else ():
+                if open_[depth].tag == tag:
                     del open_[depth:]
                     break
             continue
-        if tag in VOID or rest.endswith("/"):
-            continue
         # A new block ends an open paragraph or list item, with whatever inline elements were left open in it.
         if breaks:
-            for depth in range(len(open_) - 1, -1, -1):
-                if open_[depth][0] == "p" or open_[depth][0] == tag == "li":
+            for depth in range(len(open_) - 1, 0, -1):
+                if open_[depth].tag == "p" or open_[depth].tag == tag == "li":
                     del open_[depth:]
                     break
-                if open_[depth][0] not in INLINE:
+                if open_[depth].tag not in INLINE:
                     break
-        _, place, inside, usable = open_[-1] if open_ else ("", "page", False, True)
+        parent = open_[-1]
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(rest))
-        around = tag in HIDDEN or tag in ASIDE or (tag == "header" and not inside) or bool(_HIDDEN_ATTRIBUTE.search(rest))
-        around = around or (tag not in ("html", "body") and bool(AROUND.search(names)))
-        if usable and (breaks or around):
-            place = f"{tag} {names.lower()[:40]}".strip()
-        open_.append((tag, place, (inside or tag in ARTICLE), usable and not around))
+        around = tag in ASIDE or (tag == "header" and not parent.article) or bool(_HIDDEN_ATTRIBUTE.search(rest) or AROUND.search(names))
+        around = around and tag not in ARTICLE and tag not in ("html", "body")
+        place = f"{tag} {names.lower()[:40]}".strip() if breaks or around else parent.place
+        open_.append(Element(parent, tag, place, tag in HIDDEN, around, len(page)))
+        elements.append(open_[-1])
+        page.append(Part(open_[-1], f"<{tag}>", "", breaks))
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             at = end.start() if end else len(html)
+    _judge(elements, page)
+    return page
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for batch in batches:
         for html in batch.column("html").to_pylist():
-            page = list(parts(html or ""))
-            if any(p.inside for p in page):
+            page = parts(html or "")
+            if any(p.element.article for p in page):
+                # Parts that are left out anyway say nothing about the others: lists in menus do not speak against lists.
                 for p in page:
-                    (inside if p.inside and p.usable else outside)[p.place] += p.words or p.place[0] == "<"
+                    if p.element.usable:
+                        (inside if p.element.article else outside)[p.place] += p.words or p.place[0] == "<"
     places = sorted(inside.keys() | outside.keys())
     yield pa.record_batch(
         [pa.array(places, pa.string()), pa.array([inside[p] for p in places], pa.int64()), pa.array([outside[p] for p in places], pa.int64())],
@@ -153,24 +188,29 @@ def fit_weights(pages: DataFrame, most_pages: int = SAMPLE_PAGES) -> dict[str, f
 
 def main_text(html: str, weights: dict[str, float]) -> str:
     """The blocks of the best region, white space tidied, with an empty line between them."""
-    page = list(parts(html))
+    page = parts(html)
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for i, part in enumerate(page):
-        if part.place[0] == "<":
-            total += weights.get(part.place, UNSEEN_TAG)
-        elif part.words:
-            # Parts that are left out anyway cost little, so an advert does not cut an article in two.
-            total += part.words * weights.get(part.place, UNSEEN_WORD) if part.usable else UNSEEN_TAG
+        # Parts that are left out cost nothing, so an advert or a menu does not cut an article in two.
+        if part.element.usable:
+            if part.place[0] == "<":
+                total += weights.get(part.place, UNSEEN_TAG)
+            elif part.words:
+                total += part.words * weights.get(part.place, UNSEEN_WORD)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, region = total, (start, i + 1)
+    if not best:
+        return ""
+    first, last = page[region[0]].element.article, page[region[1] - 1].element.article
+    region = min(region[0], first.first if first else region[0]), max(region[1], last.last + 1 if last else 0)
     blocks, current = [], []
     for part in page[region[0] : region[1]]:
         if part.breaks:
             blocks.append("".join(current))
             current = []
-        elif part.usable:
+        elif part.element.usable:
             current.append(part.text)
     blocks.append("".join(current))
     return "\n\n".join(b for b in (" ".join(b.split()) for b in blocks) if b)

@@ -106,6 +106,37 @@ def test_page_texts(spark):
     assert main_text(PAGE.replace("article", "div"), weights).startswith("A & B")
 
 
+def _words(count: int) -> str:
+    return " ".join(f"word{k}" for k in range(count))
+
+
+def test_articles_keep_their_ends(spark):
+    weights = fit_weights(spark.createDataFrame([(1, "u", PAGE)], "page_id long, url string, html string"))
+    menu = "<nav><ul>" + '<li><a href="/">Link</a></li>' * 40 + "</ul></nav>"
+    lead, body, end = _words(40), _words(300), _words(12)
+    items = [f"item number {k}" for k in range(9)]
+    inner = f"<p>{lead}</p>{menu}<p>{body}</p>{menu}<p>{end}</p><ul>" + "".join(f"<li>{i}</li>" for i in items) + "</ul>"
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{inner}</{tag}>{menu}</body>", weights).split("\n\n") == [lead, body, end, *items]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article class='post-12 category-social'>{}</article>",
+        "<article class='social'>{}</article><div id='comments'><article>I agree</article></div>",
+        "<div class='content-sidebar-wrap'><p>{}</p></div>",
+        "<div class='site-content has-sidebar'><p>{}</p></div>",
+        "<div class='page-content no-comments'><p>{}</p></div>",
+        "<div class='widget'><main><div class='related'><article>{}</article></div></main></div>",
+        "<form id='all'><article>{}</article></form>",
+        "<form id='all'><nav>Menu</nav><div><p>{}</p></div></form>",
+    ],
+)
+def test_names_do_not_hide_the_article(page):
+    assert main_text(f"<body><div class='ad'>Buy now</div>{page.format(_words(50))}<div id='comments'><p>I agree</p></div></body>", {}) == _words(50)
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32))
