@@ -2,13 +2,14 @@
 
 The automaton holds all pieces of a vocabulary. One pass over a word reports at each position every piece that
 ends there, longest first; each extends the best split up to its start. The split with the highest sum of piece
-scores wins. No piece holds a blank after other characters, so words are split apart at blanks and each
-worker remembers the pieces of words it has met. Characters outside the vocabulary become byte pieces.
+scores wins. No piece holds a blank after other characters, so texts are split before each blank that follows one, and each
+worker remembers the pieces of words it has met. Runs of blanks stay whole, as there are pieces for them. Characters outside the vocabulary become byte pieces.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,7 @@ MOST_REMEMBERED = 1 << 17
 LONGEST_REMEMBERED = 64
 UNKNOWN_PENALTY = 10.0
 
+_WORD_END = re.compile(r"(?<=[^ ]) ")
 _workers: dict[str, PieceModel] = {}
 
 
@@ -90,9 +92,11 @@ class PieceModel:
             return np.zeros(0, np.int32)
         if len(self.known) > MOST_REMEMBERED:
             self.known.clear()
-        words = text.replace(BLANK, " ").split(" ")
+        text = text.replace(BLANK, " ")
+        # A word keeps all blanks before it but the first.
+        words = _WORD_END.split(text) if "  " in text or text[0] == " " else text.split(" ")
         for word in set(words).difference(self.known):
-            self.known[word] = np.array(self.split(BLANK + word), np.int32).tobytes()
+            self.known[word] = np.array(self.split(BLANK + word.replace(" ", BLANK)), np.int32).tobytes()
         ids = b"".join(map(self.known.__getitem__, words))
         if max(map(len, words)) > LONGEST_REMEMBERED:
             for word in {w for w in words if len(w) > LONGEST_REMEMBERED}:
