@@ -22,6 +22,7 @@ SMOOTHING = 1.0
 BLOCK_BYTES = 1 << 21
 BINS = 1024
 FEW_ROWS = 50_000
+BROADCAST_IDS = 1 << 20
 
 
 def _grams(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -45,8 +46,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(full), pa.array(counts[0][full]), pa.array(counts[1][full])], ["bucket", "raw", "wanted"])
 
 
-def fit_ratios(documents: DataFrame) -> np.ndarray:
-    """The log ratio of each bucket's share in wanted texts to its share in all, from ``documents(text, wanted)``."""
+def _gram_counts(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How often each bucket occurs in all texts of ``documents(text, wanted)``, and in the wanted ones."""
     rows = (
         documents.select("text", F.coalesce("wanted", F.lit(False)).alias("wanted"))
         .mapInArrow(_counted, "bucket long, raw long, wanted long")
@@ -57,6 +58,10 @@ def fit_ratios(documents: DataFrame) -> np.ndarray:
     raw, wanted = np.zeros(BUCKETS), np.zeros(BUCKETS)
     at = rows.column("bucket").to_numpy()
     raw[at], wanted[at] = rows.column("raw").to_numpy(), rows.column("wanted").to_numpy()
+    return raw, wanted
+
+
+def _log_ratios(raw: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not wanted.any():
         return np.zeros(BUCKETS)
     # The corpus model smooths the model of wanted texts where these are few.
@@ -64,6 +69,24 @@ def fit_ratios(documents: DataFrame) -> np.ndarray:
     return np.log((wanted + SMOOTHING * BUCKETS * common) / (wanted.sum() + SMOOTHING * BUCKETS)) - np.log(common)
 
 
+def fit_ratios(documents: DataFrame) -> np.ndarray:
+    """The log ratio of each bucket's share in wanted texts to its share in all, from ``documents(text, wanted)``."""
+    return _log_ratios(*_gram_counts(documents))
+
+
+def fit_ratios_to(documents: DataFrame, examples: DataFrame, most: int = BROADCAST_IDS) -> np.ndarray:
+    """As ``fit_ratios``, with the wanted texts of ``documents(doc_id, text)`` named by ``examples(doc_id)``.
+
+    All examples count. Their ids are broadcast in blocks of about ``most``, with a scan for each, so no text is shuffled.
+    """
+    raw, _ = _gram_counts(documents.withColumn("wanted", F.lit(False)))
+    wanted, blocks = np.zeros(BUCKETS), -(-examples.count() // most)
+    for k in range(blocks):
+        block = examples.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == k)
+        wanted += _gram_counts(documents.join(F.broadcast(block), "doc_id", "left_semi").withColumn("wanted", F.lit(True)))[1]
+    return _log_ratios(raw, wanted)
+
+
 def log_weights(documents: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``doc_id, log_weight`` for every row of ``documents(doc_id, text)``; 0 for a text without words."""
 
@@ -106,13 +129,14 @@ def largest(rows: DataFrame, column: str, count: int) -> DataFrame:
     return rows.where((value > edge[0]) | ((value == edge[0]) & (F.col("doc_id").isNull() | (-F.col("doc_id") >= F.lit(edge.minus)))))
 
 
-def resampled(documents: DataFrame, share: float, seed: int = 5) -> DataFrame:
+def resampled(documents: DataFrame, share: float, seed: int = 5, ratios: np.ndarray | None = None) -> DataFrame:
     """``doc_id, log_weight, draw`` of the documents drawn: ``share`` of all rows of ``documents(doc_id, text, wanted)``.
 
     ``wanted`` marks examples of the target (null or false: unknown); without any, all weights are equal and the draw is
-    uniform. ``draw`` is the log weight with Gumbel noise fixed by ``doc_id`` and ``seed``, so reruns agree. Rows repeated
+    uniform. With ``ratios`` fitted before, the column is not needed. ``draw`` is the log weight with Gumbel noise fixed by ``doc_id`` and ``seed``, so reruns agree. Rows repeated
     with one ``doc_id`` are drawn together where they tie.
     """
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / F.lit(2.0**53)
-    scored = saved(log_weights(documents, fit_ratios(documents)).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
+    ratios = fit_ratios(documents) if ratios is None else ratios
+    scored = saved(log_weights(documents, ratios).withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))))
     return largest(scored, "draw", round(share * scored.count()))

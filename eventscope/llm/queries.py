@@ -86,9 +86,9 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn by likeness to those labelled as good, as many as the labels' share of good ones suggests."""
     labels = table(spark, data_dir, "labels").where("quality is not null")
     share = labels.agg(F.avg("quality")).first()[0]
-    wanted = labels.groupBy("doc_id").agg((F.max("quality") == 1).alias("wanted"))
-    documents = table(spark, data_dir, "documents").select("doc_id", "text").join(examples(wanted), "doc_id", "left")
-    return importance.resampled(documents, 1.0 if share is None else share)
+    good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1").select("doc_id")
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    return importance.resampled(documents, 1.0 if share is None else share, ratios=importance.fit_ratios_to(documents, good))
 
 
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventscope.llm import queries
 from eventscope.llm.hamming import nearest_vectors
-from eventscope.llm.importance import largest, resampled
+from eventscope.llm.importance import fit_ratios, fit_ratios_to, largest, resampled
 from eventscope.llm.main_text import extracted, fit_weights, main_text
 from eventscope.llm.mixing import draws, mixed_documents, split_quotas, targets
 from eventscope.llm.toxicity import Landmarks, fit_toxicity, text_features, toxicity_scores, without_toxic
@@ -53,6 +53,17 @@ def test_resampling_prefers_the_target(spark):
     assert resampled(frame.limit(0), 0.5).collect() == []
 
 
+def test_every_good_label_shapes_the_quality_sample(spark, scratch_dir):
+    documents = spark.range(30_000).selectExpr("id as doc_id", "concat('word', id % 97, ' and ', id % 89) as text")
+    labels = documents.selectExpr("doc_id", "cast(doc_id % 97 < 80 as int) as quality")
+    documents.write.parquet(f"{scratch_dir}/documents.parquet")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    marked = documents.join(labels.selectExpr("doc_id", "quality = 1 as wanted"), "doc_id")
+    want = {r.doc_id: r.log_weight for r in resampled(marked, labels.agg(F.avg("quality")).first()[0]).collect()}
+    assert {r.doc_id: r.log_weight for r in queries.quality_sample(spark, scratch_dir).collect()} == want
+    assert (fit_ratios_to(documents, labels.where("quality = 1").select("doc_id"), most=9_000) == fit_ratios(marked)).all()
+
+
 def test_largest_equals_a_sort(spark):
     rows = [(k, float(k * 7919 % 1000 // 3)) for k in range(1000)]
     frame = spark.createDataFrame(rows, "doc_id long, v double")
