@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.llm import hamming, importance, main_text, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
+from eventscope.llm import hamming, importance, main_text, manifest, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -100,3 +101,29 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     embeddings = table(spark, data_dir, "embeddings")
     return hamming.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), 20)
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle tree over all, and whether a fifth of them, with lower-cased texts, are found out."""
+    documents = table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    records = documents.select(
+        "doc_id",
+        "source",
+        manifest.record_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(changed, manifest.record_digest(*fields, lowered)).alias("changed_leaf"),
+    )
+    proven = manifest.manifest(records, "leaf", "source", "doc_id").withColumn(
+        "folded_root", manifest.folded(F.coalesce("changed_leaf", "leaf"), F.col("siblings"))
+    )
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.proof_text(F.col("siblings")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
