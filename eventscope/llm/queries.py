@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.llm import hamming, importance, main_text, manifest, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
+from eventscope.llm import decontamination, hamming, importance, main_text, manifest, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -127,3 +127,16 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document stand in ten-word windows of benchmark items, and in those of which items."""
+    found = decontamination.benchmark_passages(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -64,9 +64,12 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[ends[0] : ends[-1]], ends - ends[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the range of its words (one offset more than texts)."""
-    inside = _IS_WORD[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and for each text the range of its words (one offset more than texts).
+
+    ``is_word`` says for each byte value whether it belongs to words.
+    """
+    inside = is_word[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = inside.copy()
