@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.llm import decontamination, hamming, importance, main_text, manifest, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
+from eventscope.llm import centroids, decontamination, hamming, importance, main_text, manifest, minhash, mixing, order_minhash, pieces, repeats, tokens, toxicity
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
@@ -140,3 +140,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster among 16, found in three rounds, with its distance from the centroid."""
+    found = centroids.clusters(table(spark, data_dir, "embeddings"))
+    return found.withColumn("centroid_sha256", centroids.centroid_digest(F.col("centroid"))).drop("centroid")
