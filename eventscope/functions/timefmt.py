@@ -17,9 +17,9 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def utc_hour(ts: Column) -> Column:
-    """Start of the UTC hour containing ``ts``."""
+    """Start of the UTC hour containing ``ts``; null if that is before the first timestamp."""
     us = F.unix_micros(ts)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))
+    return F.timestamp_micros(F.try_subtract(us, F.pmod(us, F.lit(MICROS_PER_HOUR))))
 
 
 def utc_date(ts: Column) -> Column:

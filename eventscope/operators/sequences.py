@@ -7,9 +7,9 @@ edge to be needed as context by the neighbouring bucket is copied into it; every
 the event's own ("home") bucket. With buckets much longer than the look-around horizon almost no event is
 copied, and the largest sorted group is one key's events of one bucket.
 
-``followed_by`` and ``first_before`` have no horizon (a payment may come days later). They are meant for keys with
-few events each, such as orders, and scan each key once: one shuffle, or none if the events are already
-partitioned by the key. Their windows spill to disk, so a longer key is slow but safe.
+``followed_by`` and ``first_before`` have no horizon (a payment may come days later). They work on two levels: each
+bucket is scanned alone, and one summary row per bucket is scanned per key, which carries what lies in other buckets
+to where it is needed.
 """
 
 from __future__ import annotations
@@ -179,38 +179,77 @@ def next_within(
     return found.where(F.col(HOME) & F.col("_anchor") & soon).drop("_anchor", HOME, BUCKET)
 
 
+def _placed_in_buckets(events: DataFrame, key: str, time_s: str, bucket_s: int) -> DataFrame:
+    return events.where(F.col(key).isNotNull()).withColumn(BUCKET, floor_div(F.col(time_s), bucket_s))
+
+
 def followed_by(
-    events: DataFrame, key: str, time_s: str, seq: str, is_anchor: Column, is_target: Column
+    events: DataFrame,
+    key: str,
+    time_s: str,
+    seq: str,
+    is_anchor: Column,
+    is_target: Column,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """For every anchor event, the time of the first target event after it, same key.
 
     Order is ``(time, seq)``; "after" is strict, so a target with an equal time but a lower ``seq`` comes before
     the anchor. One target may follow several anchors. Returns the anchor rows with ``next_time_s`` (null when no
-    target follows), found by scanning each key backwards with a running ``min``.
+    target follows). Rows without a key take no part.
+
+    Both levels scan backwards with a running ``min``: over the rows of one bucket, and over the first targets of
+    the key's buckets for anchors that no target follows in their own.
     """
+    rows = _placed_in_buckets(events.where(is_anchor | is_target), key, time_s, bucket_s)
+    target_time = F.when(is_target, F.col(time_s))
     later_rows = (
-        Window.partitionBy(key)
+        Window.partitionBy(key, BUCKET)
         .orderBy(F.col(time_s).desc(), F.col(seq).desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    next_time = F.min(F.when(is_target, F.col(time_s))).over(later_rows)
-    return events.where(is_anchor | is_target).withColumn("next_time_s", next_time).where(is_anchor)
+    later_buckets = Window.partitionBy(key).orderBy(F.col(BUCKET).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(key, BUCKET)
+        .agg(F.min(target_time).alias("_first"))
+        .select(key, BUCKET, F.min("_first").over(later_buckets).alias("_carried"))
+    )
+    return (
+        rows.withColumn("next_time_s", F.min(target_time).over(later_rows))
+        .where(is_anchor)
+        .join(carried, [key, BUCKET])
+        .select(*events.columns, F.coalesce("next_time_s", "_carried").alias("next_time_s"))
+    )
 
 
 def first_before(
-    events: DataFrame, key: str, time_s: str, seq: str, is_anchor: Column, is_target: Column
+    events: DataFrame,
+    key: str,
+    time_s: str,
+    seq: str,
+    is_anchor: Column,
+    is_target: Column,
+    bucket_s: int = DEFAULT_BUCKET_S,
 ) -> DataFrame:
     """For every target event, whether an anchor of the same key comes before it.
 
     Returns the target rows with ``has_anchor`` (the key has any anchor) and ``anchored`` (some anchor precedes
-    the target in ``(time, seq)`` order).
+    the target in ``(time, seq)`` order). Rows without a key take no part.
     """
-    whole_key = Window.partitionBy(key)
-    earlier_rows = whole_key.orderBy(time_s, seq).rowsBetween(Window.unboundedPreceding, -1)
+    rows = _placed_in_buckets(events.where(is_anchor | is_target), key, time_s, bucket_s)
     anchor = F.coalesce(is_anchor, F.lit(False))
+    earlier_rows = Window.partitionBy(key, BUCKET).orderBy(time_s, seq).rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = Window.partitionBy(key)
+    earlier_buckets = whole_key.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(key, BUCKET)
+        .agg(F.max(anchor).alias("_any"))
+        .select(key, BUCKET, F.max("_any").over(whole_key).alias("has_anchor"), F.max("_any").over(earlier_buckets).alias("_carried"))
+    )
+    anchored = F.coalesce("_before", F.lit(False)) | F.coalesce("_carried", F.lit(False))
     return (
-        events.where(is_anchor | is_target)
-        .withColumn("has_anchor", F.max(anchor).over(whole_key))
-        .withColumn("anchored", F.coalesce(F.max(anchor).over(earlier_rows), F.lit(False)))
+        rows.withColumn("_before", F.max(anchor).over(earlier_rows))
         .where(is_target)
+        .join(carried, [key, BUCKET])
+        .select(*events.columns, "has_anchor", anchored.alias("anchored"))
     )

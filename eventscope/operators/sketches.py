@@ -1,13 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
-``approx_top_n_per_window`` ranks keys per sliding window from compact per-slide
-summaries: for every slide step only keys holding at least ``eps`` of the step's
-events (plus the step's top ``n``) are kept, with their exact step counts. A
-window's estimate of a key is the sum of its kept step counts, so it never
-over-counts and misses less than ``eps * N`` (``N`` = events in the window):
-each dropped step count is below ``eps`` of its step's total. A step summary has
-at most ``1 / eps + n`` entries however many events or keys the step holds, so
-the fan-out to windows and the per-window ranking work on summaries only.
+``approx_top_n_per_window`` ranks keys per sliding window from frequent-item sketches, one per slide step. A sketch
+tracks a bounded number of keys and merges on the map side, so no key is ever counted exactly and a step's summary
+has the same size limit however many events or keys it holds. Only the keys listed by the summaries are spread over
+the windows. Steps are dealt to blocks of time, with copies of those that windows of the next block reach back to, so
+that counting and ranking windows needs no further shuffle.
 """
 
 from __future__ import annotations
@@ -15,25 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventscope.operators.topn import top_n_per_window
-from eventscope.operators.windows import duration_micros, step_counts
+from eventscope.functions.arith import floor_div
+from eventscope.operators.windows import duration_micros, window_bounds
 
+#: Keys that a sketch tracks. It then misses or adds less than 0.0035 of the events it has seen for any key.
+TRACKED_KEYS = 1_024
+#: Slide steps whose windows are counted in one task, as a multiple of the steps in a window.
+BLOCK_WINDOWS = 4
 
-def step_summaries(
-    events: DataFrame, ts: str, key: str, slide: str, eps: float, n: int
-) -> DataFrame:
-    """Per slide step: ``key, step, cnt`` for keys with ``cnt >= eps * total`` or in the top ``n``.
 
-    Step totals are summed apart and joined back, and the ranking keeps ``n`` keys of a step before its
-    shuffle, so no task gathers all keys of a step.
+def step_summaries(events: DataFrame, ts: str, key: str, slide: str, tracked: int = TRACKED_KEYS) -> DataFrame:
+    """``step, items`` per slide step: its frequent keys as an array of ``(item, count)``.
+
+    A sketch lists only keys that stand out from its error. A few other keys (the first and last, and some by hash) are
+    listed with a count of 1, so that a step of many equally rare keys does not look empty.
     """
-    counts = step_counts(events, ts, [key], duration_micros(slide))
-    totals = counts.groupBy("step").agg(F.sum("cnt").alias("total"))
-    heavy = counts.join(totals, "step").where(F.col("cnt") >= F.lit(eps) * F.col("total"))
-    place = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("cnt"), F.asc(key)))
-    leaders = counts.withColumn("place", place).where(F.col("place") <= n)
-    columns = [key, "step", "cnt"]
-    return heavy.select(*columns).union(leaders.select(*columns)).distinct()
+    step = floor_div(F.unix_micros(F.col(ts)), duration_micros(slide)).alias("step")
+    some = [F.min(key), F.max(key), *[F.min_by(key, F.xxhash64(key, F.lit(seed))) for seed in range(4)]]
+    found = (
+        events.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
+        .groupBy(step)
+        .agg(F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})").alias("sketch"), F.array_distinct(F.array(*some)).alias("some"))
+        .select("step", F.expr(f"approx_top_k_estimate(sketch, {tracked})").alias("frequent"), "some")
+    )
+    others = F.transform(F.array_except("some", "frequent.item"), lambda k: F.struct(k.alias("item"), F.lit(1).cast("bigint").alias("count")))
+    return found.select("step", F.concat("frequent", others).alias("items"))
 
 
 def approx_top_n_per_window(
@@ -43,36 +46,43 @@ def approx_top_n_per_window(
     size: str,
     slide: str,
     n: int = 3,
-    eps: float = 0.005,
+    tracked: int = TRACKED_KEYS,
     count_col: str = "est_count",
 ) -> DataFrame:
     """Top ``n`` keys per sliding window estimated from per-step summaries.
 
-    Guarantees, with ``N`` the window's events and ``c`` true counts: every
-    returned estimate lies in ``[c - eps * N, c]``; every returned key has
-    ``c >= c3 - eps * N`` where ``c3`` is the true n-th highest count; a window
-    returns ``min(n, distinct keys)`` rows.
+    With ``N`` the window's events and ``e = 3.5 / tracked``, every returned estimate is off by ``e * N`` at most, and
+    no key left out has ``2 * e * N`` events more than a returned one. A window returns ``min(n, distinct keys)`` rows
+    for ``n`` up to 3. Events without a key or time are ignored.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     span = size_us // slide_us
-    summary = step_summaries(events, ts, key, slide, eps, n)
-    expanded = summary.select(
-        key,
-        F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)).alias("end_step"),
-        "cnt",
+    block_steps = BLOCK_WINDOWS * span
+    # Windows end after steps s .. s + span - 1; a block holds the windows whose last step lies in it.
+    # Summaries grow when they are spread, so their small size should not lead to fewer tasks.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, last = floor_div(F.col("step"), block_steps), floor_div(F.col("step") + span - 1, block_steps)
+    blocks = (
+        step_summaries(events, ts, key, slide, tracked)
+        .withColumn("block", F.explode(F.sequence(first, last)))
+        .repartition(tasks, "block")
+    )
+    ends = F.sequence(
+        F.greatest("step", F.col("block") * block_steps) + 1,
+        F.least(F.col("step") + span, (F.col("block") + 1) * block_steps),
     )
-    windows = expanded.groupBy(key, "end_step").agg(F.sum("cnt").alias(count_col))
-    end_us = F.col("end_step") * F.lit(slide_us)
-    counted = windows.select(
-        key,
-        F.timestamp_micros(end_us - F.lit(size_us)).alias("window_start"),
-        F.timestamp_micros(end_us).alias("window_end"),
-        F.col(count_col).cast("bigint").alias(count_col),
+    counted = (
+        blocks.select("block", "step", F.inline("items"))
+        .select("block", F.col("item").alias(key), "count", F.explode(ends).alias("end_step"))
+        .groupBy("block", "end_step", key)
+        .agg(F.sum("count").cast("bigint").alias(count_col))
     )
-    ranked = top_n_per_window(counted, key, count_col, n)
-    return ranked.select("window_start", "window_end", "rank", key, count_col)
+    place = F.row_number().over(Window.partitionBy("block", "end_step").orderBy(F.desc(count_col), F.asc(key)))
+    start, end = window_bounds(F.col("end_step"), size_us, slide_us)
+    ranked = counted.withColumn("rank", place).where((F.col("rank") <= n) & start.isNotNull() & end.isNotNull())
+    return ranked.select(start.alias("window_start"), end.alias("window_end"), "rank", key, count_col)
 
 
 def approx_distinct(col: str, lg_k: int = 12):

@@ -91,10 +91,9 @@ def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of every item per UTC clock hour."""
-    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[])
-    return views.groupBy("item_id", utc_hour(F.col("ts")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("view_count")
-    )
+    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[]).withColumn("hour", utc_hour(F.col("ts")))
+    # A time that no timestamp can hold falls in no hour.
+    return views.where("hour is not null").groupBy("item_id", "hour").agg(F.count(F.lit(1)).alias("view_count"))
 
 
 # Behaviour codes counted per item and hour, in output column order.
@@ -104,10 +103,10 @@ BEHAVIOR_CODES = ["pv", "cart", "fav", "buy"]
 def item_behavior_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item and UTC hour, the number of views, cart adds, favourites and purchases."""
     parsed = ingest.parse_behavior(behavior_feed(spark, data_dir), keep=[]).where("valid")
-    events = parsed.where(
-        F.col("behavior").isin(BEHAVIOR_CODES) & F.col("ts").isNotNull()
+    events = parsed.withColumn("hour", utc_hour(F.col("ts"))).where(
+        F.col("behavior").isin(BEHAVIOR_CODES) & F.col("hour").isNotNull()
     )
-    return events.groupBy("item_id", utc_hour(F.col("ts")).alias("hour")).agg(
+    return events.groupBy("item_id", "hour").agg(
         *[F.count_if(F.col("behavior") == c).alias(c) for c in BEHAVIOR_CODES]
     )
 

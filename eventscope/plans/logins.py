@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventscope.functions.parsing import epoch_seconds_to_ts
 from eventscope.functions.timefmt import utc_date, utc_hour
 from eventscope.operators.sequences import dedupe_copies, next_within, strict_then_repeat, timer_drain_groups
 from eventscope.sources.tables import login_events
@@ -14,10 +15,12 @@ SUCCESS = "success"
 
 
 def clean_logins(events: DataFrame, key: str = "user_id") -> DataFrame:
-    """Drop rows without ``key`` or time and keep one row per ``event_seq``."""
-    return dedupe_copies(
-        events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull()), "event_seq"
-    )
+    """Drop rows without ``key`` or a time that a timestamp can hold, and keep one row per ``event_seq``.
+
+    A time written in microseconds and read as seconds is such a row: it lies past the last timestamp.
+    """
+    timed = epoch_seconds_to_ts(F.col("event_time")).isNotNull()
+    return dedupe_copies(events.where(F.col(key).isNotNull() & timed), "event_seq")
 
 
 def repeated_logins_from(
@@ -35,12 +38,12 @@ def repeated_logins_from(
     groups = timer_drain_groups(rows, key, "event_time", "event_seq", first_fields, gap_s)
     return groups.select(
         key,
-        F.timestamp_seconds("drain_s").alias("drain_time"),
+        epoch_seconds_to_ts(F.col("drain_s")).alias("drain_time"),
         "event_count",
         "first_seq",
         F.col(f"first_{other}").alias(f"first_{other}"),
         "first_event_type",
-        F.timestamp_seconds("first_event_time").alias("first_time"),
+        epoch_seconds_to_ts(F.col("first_event_time")).alias("first_time"),
     )
 
 
@@ -84,11 +87,11 @@ def fail_pattern_from(
     return matches.select(
         key,
         F.col("event_seq").alias("begin_seq"),
-        F.timestamp_seconds("event_time").alias("begin_time"),
+        epoch_seconds_to_ts(F.col("event_time")).alias("begin_time"),
         F.col(other).alias(f"begin_{other}"),
         F.col(f"next_{other}").alias(f"next_{other}"),
         F.col("next_event_type").alias("event_type"),
-        F.timestamp_seconds("end_time_s").alias("end_time"),
+        epoch_seconds_to_ts(F.col("end_time_s")).alias("end_time"),
     )
 
 
@@ -125,11 +128,11 @@ def breaches_from(events: DataFrame, times: int = 4, within_s: int = 10) -> Data
     led = next_within(runs, successes, "user_id", "event_time", "event_seq", ["ip"], within_s)
     return (
         led.groupBy("user_id", "target")
-        .agg(F.count(F.lit(1)).alias("matches"), F.timestamp_seconds(F.min("begin_time")).alias("first_fail_time"))
+        .agg(F.count(F.lit(1)).alias("matches"), epoch_seconds_to_ts(F.min("begin_time")).alias("first_fail_time"))
         .select(
             "user_id",
             F.col("target.event_seq").alias("success_seq"),
-            F.timestamp_seconds("target.event_time").alias("success_time"),
+            epoch_seconds_to_ts(F.col("target.event_time")).alias("success_time"),
             F.col("target.ip").alias("success_ip"),
             "matches",
             "first_fail_time",
@@ -146,13 +149,13 @@ def login_fail_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour: attempts, failures, successes, other outcomes and the failure rate."""
     rows = dedupe_copies(
         login_events(spark, data_dir)
-        .where(F.col("event_time").isNotNull())
+        .where(epoch_seconds_to_ts(F.col("event_time")).isNotNull())
         .select("event_seq", "event_type", "event_time"),
         "event_seq",
     )
     t = F.col("event_type")
     return (
-        rows.groupBy(utc_hour(F.timestamp_seconds("event_time")).alias("hour"))
+        rows.groupBy(utc_hour(epoch_seconds_to_ts(F.col("event_time"))).alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count_if(t == FAIL).alias("fails"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventscope.functions.parsing import epoch_seconds_to_ts
 from eventscope.functions.timefmt import utc_date
 from eventscope.operators.sequences import dedupe_copies, first_before, followed_by
 from eventscope.sources.tables import order_events
@@ -16,11 +17,11 @@ TIMEOUT = "timeout"
 
 
 def clean_orders(events: DataFrame) -> DataFrame:
-    """Drop rows without a time and keep one row per ``event_seq``.
+    """Drop rows without a time that a timestamp can hold, and keep one row per ``event_seq``.
 
-    Rows are partitioned by order first, which serves both this step and the windows per order after it.
+    A time written in microseconds and read as seconds is such a row: it lies past the last timestamp.
     """
-    return dedupe_copies(events.where(F.col("event_time").isNotNull()).repartition("order_id"), "event_seq")
+    return dedupe_copies(events.where(epoch_seconds_to_ts(F.col("event_time")).isNotNull()), "event_seq")
 
 
 def order_outcomes_from(events: DataFrame, within_s: int = 900) -> DataFrame:
@@ -36,9 +37,9 @@ def order_outcomes_from(events: DataFrame, within_s: int = 900) -> DataFrame:
     return matched.select(
         "order_id",
         F.col("event_seq").alias("create_seq"),
-        F.timestamp_seconds("event_time").alias("create_time"),
-        F.timestamp_seconds(deadline_s).alias("deadline"),
-        F.timestamp_seconds("next_time_s").alias("pay_time"),
+        epoch_seconds_to_ts(F.col("event_time")).alias("create_time"),
+        epoch_seconds_to_ts(deadline_s).alias("deadline"),
+        epoch_seconds_to_ts(F.col("next_time_s")).alias("pay_time"),
         status.alias("status"),
     )
 
@@ -110,6 +111,6 @@ def unmatched_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.where(~F.col("anchored")).select(
         "order_id",
         F.col("event_seq").alias("pay_seq"),
-        F.timestamp_seconds("event_time").alias("pay_time"),
+        epoch_seconds_to_ts(F.col("event_time")).alias("pay_time"),
         F.col("has_anchor").alias("has_create"),
     )

@@ -113,3 +113,28 @@ def test_payment_latency_quantiles_bounds(spark, data_root, folder):
         assert r.successes == len(values)
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert _nearest_rank(values, q - 0.01) <= got <= _nearest_rank(values, q + 0.01)
+
+
+def test_windows_of_more_keys_than_a_sketch_tracks(spark):
+    """Made-up events: one step of equally rare keys, one with three frequent ones among many."""
+    from eventscope.operators.sketches import approx_top_n_per_window
+
+    flat = spark.range(20_000).selectExpr("id as k", "timestamp_seconds(id % 10) as ts")
+    spread = "case when id % 10 < 3 then id % 10 when id % 10 < 5 then 1 else id end"
+    mixed = spark.range(40_000).selectExpr(f"{spread} as k", "timestamp_seconds(600 + id % 10) as ts")
+    events = flat.union(mixed).union(spark.createDataFrame([(None, None)], "k long, ts timestamp"))
+    rows = approx_top_n_per_window(events, "ts", "k", "60 seconds", "10 seconds").collect()
+    ends = {(r.window_end.timestamp(), r["rank"]): (r.k, r.est_count) for r in rows}
+    assert len(ends) == len(rows) == 12 * 3
+    for (end, rank), (k, count) in ends.items():
+        if end > 600:
+            want = 12_000 if rank == 1 else 4_000
+            assert (k == 1) == (rank == 1) and k < 3 and abs(count - want) <= 0.005 * 40_000
+        else:
+            assert 1 <= count <= 0.005 * 20_000
+
+
+def test_approximate_rankings_count_no_key_exactly(spark, medium_dir):
+    plan = approx.hot_items_approx(spark, medium_dir)._jdf.queryExecution().optimizedPlan().toString()
+    first = plan.split("Aggregate")[-1]
+    assert "approx_top_k_accumulate" in first and "item_id" not in first.split("]")[0]

@@ -77,8 +77,8 @@ def test_strict_then_repeat_matches_brute_force(spark, events, times, within, bu
 
 
 @SETTINGS
-@given(events=EVENTS)
-def test_followed_by_matches_brute_force(spark, events):
+@given(events=EVENTS, bucket=st.integers(1, 9))
+def test_followed_by_matches_brute_force(spark, events, bucket):
     want = Counter()
     for k, seq in _by_key(_rows(events)).items():
         for i, r in enumerate(seq):
@@ -86,13 +86,13 @@ def test_followed_by_matches_brute_force(spark, events):
                 nxt = next((p for p in seq[i + 1:] if p["kind"] == "pay"), None)
                 want[(k, r["seq"], nxt and nxt["t"])] += 1
     kind = F.col("kind")
-    got = seq_ops.followed_by(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay")
+    got = seq_ops.followed_by(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay", bucket)
     assert Counter(tuple(r) for r in got.select("k", "event_seq", "next_time_s").collect()) == want
 
 
 @SETTINGS
-@given(events=EVENTS)
-def test_first_before_matches_brute_force(spark, events):
+@given(events=EVENTS, bucket=st.integers(1, 9))
+def test_first_before_matches_brute_force(spark, events, bucket):
     want = Counter()
     for k, seq in _by_key(_rows(events)).items():
         has = any(r["kind"] == "create" for r in seq)
@@ -101,10 +101,30 @@ def test_first_before_matches_brute_force(spark, events):
                 before = any(p["kind"] == "create" for p in seq[:i])
                 want[(k, r["seq"], has, before)] += 1
     kind = F.col("kind")
-    got = seq_ops.first_before(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay")
+    got = seq_ops.first_before(_df(spark, events), "k", "t", "event_seq", kind == "create", kind == "pay", bucket)
     assert Counter(tuple(r) for r in got.select("k", "event_seq", "has_anchor", "anchored").collect()) == want
 
 
+def test_one_busy_order_is_spread_over_tasks(spark):
+    """A made-up order with a creation and a payment each half minute, among quiet ones."""
+    busy = [(2 * i + j, 1, 30 * i + j, ("create", "pay")[j]) for i in range(4000) for j in (0, 1)]
+    quiet = [(10_000 + i, 2 + i // 2, 40_000 * (i % 2), ("create", "pay")[i % 2]) for i in range(2000)]
+    rows = spark.createDataFrame(busy + quiet, "event_seq long, k long, t long, kind string")
+    kind = F.col("kind")
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = seq_ops.followed_by(rows, "k", "t", "event_seq", kind == "create", kind == "pay").withColumn("task", F.spark_partition_id())
+        got = found.collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert all(r.next_time_s == (r.t + 1 if r.k == 1 else 40_000) for r in got) and len(got) == 5000
+    shares = Counter(r.task for r in got if r.k == 1)
+    assert len(shares) >= 6 and max(shares.values()) < 1500
+
+
 WINDOW_EVENTS = st.lists(
     st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(0, 400)), min_size=1, max_size=120
 )
