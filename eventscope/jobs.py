@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.timefmt import utc_date
-from eventscope.plans import approx, behavior, journeys, logins, orders, publish, quality, traffic
+from eventscope.plans import approx, behavior, delays, journeys, logins, orders, publish, quality, traffic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items": behavior.hot_items,
@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "next_item_views": journeys.next_item_views,
     "feed_lateness_hourly": behavior.feed_lateness_hourly,
     "ingest_line_quality": quality.ingest_line_quality,
+    "watermark_delays": delays.watermark_delays,
     "hot_items_approx": approx.hot_items_approx,
     "distinct_viewers_approx": approx.distinct_viewers_approx,
     "publish_behavior_feed": publish.publish_behavior_feed,

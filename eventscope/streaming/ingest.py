@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from eventscope.operators import ingest
+from eventscope.plans.load import parsed_and_numbered
+from eventscope.sources.text import placed
+from eventscope.streaming.seen_lines import unseen_lines
 from eventscope.streaming.tables import write_batch
 
 EVENTS = "events"
@@ -68,24 +71,34 @@ def start_access_log_ingest(
 ) -> StreamingQuery:
     """Load arriving log lines into ``out_dir/requests`` and ``out_dir/quarantine``.
 
-    A line shipped again, in the same or a later micro-batch, is recognised by its
-    ``(log_file, line_no)`` key in the query's de-duplication state and loaded
-    once. Nothing is dropped by event time.
+    A line shipped again, in the same or a later micro-batch, is recognised by the
+    ranges of line numbers seen of its file and loaded once. Nothing is dropped by
+    event time.
     """
-    distinct = lines.dropDuplicates(["log_file", "line_no"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_access_log(batch).persist()
-        write_batch(
-            parsed.where("valid").select(*ingest.REQUEST_COLUMNS),
-            os.path.join(out_dir, REQUESTS),
-            batch_id,
-        )
-        write_batch(
-            parsed.where("not valid").select(*ingest.LOG_COLUMNS),
-            os.path.join(out_dir, QUARANTINE),
-            batch_id,
-        )
+        _write_requests(parsed, out_dir, batch_id)
         parsed.unpersist()
 
-    return _start(distinct, per_batch, checkpoint, trigger, name)
+    return _start(unseen_lines(lines.select(*ingest.LOG_COLUMNS)), per_batch, checkpoint, trigger, name)
+
+
+def _write_requests(parsed: DataFrame, out_dir: str, batch_id: int) -> None:
+    write_batch(parsed.where("valid").select(*ingest.REQUEST_COLUMNS), os.path.join(out_dir, REQUESTS), batch_id)
+    write_batch(parsed.where("not valid").select(*ingest.LOG_COLUMNS), os.path.join(out_dir, QUARANTINE), batch_id)
+
+
+def start_log_file_ingest(
+    lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
+    """Load text log files as they arrive (:func:`~eventscope.streaming.sources.log_files`), each line with its number.
+
+    A file belongs to one micro-batch as a whole, so its lines are numbered there, however many tasks read it. The
+    parsed lines are stored first, in one of two folders that take turns.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_requests(parsed_and_numbered(placed(batch), os.path.join(out_dir, f"_lines-{batch_id % 2}")), out_dir, batch_id)
+
+    return _start(lines, per_batch, checkpoint, trigger, name)

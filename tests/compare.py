@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-FEEDS = ["behavior_feed", "access_log_lines", "login_events", "order_events"]
+FEEDS = ["behavior_feed", "access_log_lines", "login_events", "order_events", "access_log_feed", "login_feed", "order_feed"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
