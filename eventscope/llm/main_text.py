@@ -13,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from eventscope.llm.texts import text_blocks
 
 SAMPLE_PAGES = 2_000
-MOST_PLACES = 2_000
 MOST_WEIGHT = 4.0
 UNSEEN_WORD, UNSEEN_TAG = 0.5, -MOST_WEIGHT / 8
 BLOCK_BYTES = 1 << 22
@@ -37,13 +37,16 @@ INLINE = {
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Whole names in class, id and role of parts around an article.
-AROUND = re.compile(
-    r"(?:^|\s)(?:ads?|adverts?|advertisements?|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|menu|nav|navbar"
-    r"|navigation|newsletter|notices?|popup|promo|promoted|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored"
-    r"|subscribe|toolbar|widget)(?:$|\s)",
-    re.I,
-)
+#: Names in class, id and role of parts around an article. A name may have several words, as in ``comment-list``.
+AROUND = {
+    "ad", "ads", "advert", "advertisement", "advertisements", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
+    "cookie", "cookies", "disclaimer", "discussion", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
+    "promo", "promoted", "related", "replies", "respond", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
+    "toolbar", "widget",
+}
+#: Those that say little as a later word of a name: ``post-about-social`` may well be the post.
+VAGUE = {"disclaimer", "discussion", "notice", "notices", "related", "respond", "social", "widget"}
+NAMED, BEGINS, MENTIONS = 3, 2, 1
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>"
@@ -51,15 +54,32 @@ _MARKUP = re.compile(
     re.S,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_WORDS_OF_NAME = re.compile(r"[-_:]+|(?<=[a-z])(?=[A-Z])")
 _HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*[\"']?true)", re.I)
 
 
+@lru_cache(maxsize=4096)
+def _standing(names: str) -> int:
+    """How clearly names mark a part around an article: by a whole name, by the first word of one, by a later word, or not (0)."""
+    found = 0
+    for name in names.split():
+        first, *later = [w.lower() for w in _WORDS_OF_NAME.split(name) if w] or [""]
+        if first in AROUND:
+            found = max(found, BEGINS if later else NAMED)
+        elif any(w in AROUND and w not in VAGUE for w in later):
+            found = max(found, MENTIONS)
+    return found
+
+
 class Element:
-    """An element of a page: its place for scoring, the article around it, and the range of its parts."""
+    """An element of a page: its place for scoring, the article around it, and the range of its parts.
+
+    ``around`` says how clearly it is marked as a part around the article.
+    """
 
     __slots__ = ("parent", "tag", "place", "article", "hidden", "around", "usable", "first", "last", "words")
 
-    def __init__(self, parent: Element | None, tag: str, place: str, hidden: bool, around: bool, first: int):
+    def __init__(self, parent: Element | None, tag: str, place: str, hidden: bool, around: int, first: int):
         self.parent, self.tag, self.place, self.hidden, self.around = parent, tag, place, hidden, around
         self.first = self.last = first
         self.usable, self.words = True, 0
@@ -78,27 +98,47 @@ class Part:
         self.words = len(text.split())
 
 
+def _stands_aside(element: Element) -> bool:
+    while element := element.parent:
+        if element.around >= BEGINS:
+            return True
+    return False
+
+
 def _judge(elements: list[Element], page: list[Part]) -> None:
-    """Settle which elements may hold article text. What holds the article itself may, whatever its name."""
+    """Settle which elements may hold article text. What holds the article itself may, whatever its name.
+
+    An element whose name only mentions a part around an article also may if it has most words of its article or page.
+    """
     for i, part in enumerate(page):
         part.element.last = i
         part.element.words += part.words
     for e in reversed(elements[1:]):
         e.parent.last = max(e.parent.last, e.last)
         e.parent.words += 0 if e.hidden else e.words
-    # Teasers and comments can be articles too, so only the longest one speaks for the elements around it.
-    holders = [max(found, key=lambda e: e.words) for tag in ARTICLE if (found := [e for e in elements if e.tag == tag])]
+    # Teasers and comments can be articles too. So one article speaks for the elements around it: the longest of those
+    # that do not stand in comments or the like, if there are any.
+    holders = []
+    for tag in ARTICLE:
+        if found := [e for e in elements if e.tag == tag]:
+            holders.append(max([e for e in found if not _stands_aside(e)] or found, key=lambda e: e.words))
     # Some sites put a form around the whole page.
     for e in holders + [e for e in elements if e.tag == "form" and 2 * e.words > elements[0].words]:
         while e:
-            e.around, e = False, e.parent
+            e.around, e = 0, e.parent
     for e in elements[1:]:
-        e.usable = e.parent.usable and not e.hidden and not e.around
+        if e.around == MENTIONS and 2 * e.words > (e.article or elements[0]).words:
+            e.around = 0
+    for least in (MENTIONS, NAMED):
+        for e in elements[1:]:
+            e.usable = e.parent.usable and not e.hidden and e.around < least
+        if any(part.words and part.element.usable for part in page):
+            break
 
 
 def parts(html: str) -> list[Part]:
     """Tags and texts of a page in order. Unclosed and stray tags are taken as browsers mostly do."""
-    elements = [Element(None, "", "page", False, False, 0)]
+    elements = [Element(None, "", "page", False, 0, 0)]
     open_, page, at = elements[:], [], 0
     while True:
         found = _MARKUP.search(html, at)
@@ -133,9 +173,9 @@ def parts(html: str) -> list[Part]:
                     break
         parent = open_[-1]
         names = " ".join(n.strip("\"'") for n in _NAMES.findall(rest))
-        around = tag in ASIDE or (tag == "header" and not parent.article) or bool(_HIDDEN_ATTRIBUTE.search(rest) or AROUND.search(names))
-        around = around and tag not in ARTICLE and tag not in ("html", "body")
-        place = f"{tag} {names.lower()[:40]}".strip() if breaks or around else parent.place
+        apart = tag in ASIDE or (tag == "header" and not parent.article) or _HIDDEN_ATTRIBUTE.search(rest)
+        around = 0 if tag in ARTICLE or tag in ("html", "body") else NAMED if apart else _standing(names)
+        place = f"{tag} {names.lower()}".strip() if breaks or around else parent.place
         open_.append(Element(parent, tag, place, tag in HIDDEN, around, len(page)))
         elements.append(open_[-1])
         page.append(Part(open_[-1], f"<{tag}>", "", breaks))
@@ -175,8 +215,6 @@ def fit_weights(pages: DataFrame, most_pages: int = SAMPLE_PAGES) -> dict[str, f
         .mapInArrow(_counted, "place string, inside long, outside long")
         .groupBy("place")
         .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "place")
-        .limit(MOST_PLACES)
         .collect()
     )
     weights = {}

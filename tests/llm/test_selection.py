@@ -148,6 +148,28 @@ def test_names_do_not_hide_the_article(page):
     assert main_text(f"<body><div class='ad'>Buy now</div>{page.format(_words(50))}<div id='comments'><p>I agree</p></div></body>", {}) == _words(50)
 
 
+COMMENT = "<p>" + "made up reader comment " * 30 + "</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article><p>{{}}</p></article><section id='comments'><article>{COMMENT}</article></section>",
+        f"<main><article><p>{{}}</p></article><div class='comment-list'><article>{COMMENT}</article></div></main>",
+        f"<main><p>{{}}</p><div class='comment-list'>{COMMENT}</div></main>",
+        f"<div><p>{{}}</p></div><div class='commentList'>{COMMENT}</div>",
+        "<article><div class='ad-slot'>Buy it now</div><p>{}</p><div class='share-buttons'>Tell your friends</div></article>",
+        "<article><div id='cookie-banner'><p>We use cookies</p></div><div class='post-content has-sidebar'><p>{}</p></div></article>",
+        "<article><p>{}</p><div class='post-comments'><p>I agree</p></div><ul class='main-menu'><li>Home</li></ul></article>",
+        "<div class='social-page'><p>{}</p></div>",
+    ],
+)
+def test_parts_around_the_article_stay_out(spark, page):
+    learned = fit_weights(spark.createDataFrame([(k, "u", PAGE) for k in range(20)], "page_id long, url string, html string"))
+    for weights in ({}, learned):
+        assert main_text(f"<body><nav><a href='/'>Home</a></nav>{page.format(_words(30))}</body>", weights) == _words(30)
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(6)
     vectors = rng.normal(size=(3000, 32))
