@@ -81,7 +81,7 @@ def split_quotas(quotas: np.ndarray, shards: int, seed: int) -> np.ndarray:
 
 
 def _plan(sized: DataFrame, weights: Sequence[float], seed: int, shards: int) -> DataFrame:
-    """One row per source: its size and target, how many whole rounds it is drawn, where the last ends, and its shards."""
+    """One row per source: its size and target, where its last draw ends, and up to which draw each shard takes."""
     spark = sized.sparkSession
     blocks = saved(sized.groupBy("origin", "block").agg(F.sum("size").alias("words")))
     rows = blocks.groupBy("origin").agg(F.sum("words").alias("words")).collect()
@@ -114,8 +114,8 @@ def _plan(sized: DataFrame, weights: Sequence[float], seed: int, shards: int) ->
     quotas = np.array([(n << BLOCK_BITS) + b + 1 for n, (b, _) in zip(rounds, partial)], np.int64)
     ends_of = np.cumsum(split_quotas(quotas, shards, seed), axis=0)
     return spark.createDataFrame(
-        [(r.origin, r.words, t, n, b, p, ends_of[:, i].tolist()) for i, (r, t, n, (b, p)) in enumerate(zip(rows, wanted, rounds, partial))],
-        "origin string, source_size long, target double, rounds int, last_block long, last_place long, shard_ends array<long>",
+        [(r.origin, r.words, t, b, p, ends_of[:, i].tolist()) for i, (r, t, (b, p)) in enumerate(zip(rows, wanted, partial))],
+        "origin string, source_size long, target double, last_block long, last_place long, shard_ends array<long>",
     )
 
 
@@ -128,11 +128,28 @@ def _placed(frame: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _dealt(plan: DataFrame) -> DataFrame:
+    """The deal as a table: for each ``origin`` and ``block``, the shards that draw it, with the round of each draw.
+
+    The last draw of a source may take only the documents up to ``until``.
+    """
+    number = F.col("number")
+    dealt = plan.where(F.element_at("shard_ends", -1) > 0).select(
+        "origin", "shard_ends", "last_block", "last_place", F.explode(F.sequence(F.lit(0).cast("long"), F.element_at("shard_ends", -1) - 1)).alias("number")
+    )
+    last = (F.col("last_block") >= 0) & (number == F.element_at("shard_ends", -1) - 1)
+    shard = F.size(F.filter("shard_ends", lambda end: end <= number))
+    draw = F.struct(
+        F.shiftright(number, BLOCK_BITS).alias("round"), shard.alias("shard"), F.when(last, F.coalesce("last_place", F.lit(-(1 << 63)))).alias("until")
+    )
+    return dealt.groupBy("origin", number.bitwiseAND((1 << BLOCK_BITS) - 1).alias("block")).agg(F.collect_list(draw).alias("draws"))
+
+
 def _drawn(placed: DataFrame, plan: DataFrame) -> DataFrame:
-    whole = F.col("block") < F.col("last_block")
-    part = (F.col("block") == F.col("last_block")) & (F.col("place") <= F.col("last_place"))
-    # One row per source: Spark broadcasts the plan if its size allows.
-    return placed.join(plan, "origin").withColumn("copies", F.col("rounds") + F.when(whole | part, 1).otherwise(0))
+    """Each document with the ``draws`` that take it."""
+    # A row per source, and one per source and block: Spark broadcasts them if their size allows.
+    joined = placed.join(plan.select("origin", "source_size", "target"), "origin").join(_dealt(plan), ["origin", "block"], "left")
+    return joined.withColumn("draws", F.filter("draws", lambda d: d["until"].isNull() | (F.col("place") <= d["until"])))
 
 
 def draws(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 17, shards: int | None = None) -> DataFrame:
@@ -144,7 +161,8 @@ def draws(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int
     """
     sized = saved(_placed(document_sizes(documents), seed))
     plan = _plan(sized, weights, seed, shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return _drawn(sized, plan).select("doc_id", "source", "size", "source_size", "target", "copies")
+    copies = F.coalesce(F.size("draws"), F.lit(0)).alias("copies")
+    return _drawn(sized, plan).select("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def mixed_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 17, shards: int | None = None) -> DataFrame:
@@ -153,13 +171,10 @@ def mixed_documents(documents: DataFrame, weights: Sequence[float] = (1, 2, 3),
     plan = _plan(saved(_placed(document_sizes(documents), seed)), weights, seed, shards)
     row = F.struct(*[F.col(f"`{c}`") for c in documents.columns])
     placed = _placed(documents.select(row.alias("row"), F.col("doc_id"), F.col("source").cast("string").alias("source")), seed)
-    draw = F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)))
-    number = F.col("draw") * (1 << BLOCK_BITS) + F.col("block")
     return (
         _drawn(placed, plan)
-        .withColumn("draw", draw)
-        .withColumn("shard", F.size(F.filter("shard_ends", lambda end: end <= number)))
-        .select("row", "shard", F.xxhash64("doc_id", "draw", F.lit(seed + 1)).alias("turn"))
+        .withColumn("draw", F.explode("draws"))
+        .select("row", F.col("draw.shard").alias("shard"), F.xxhash64("doc_id", "draw.round", F.lit(seed + 1)).alias("turn"))
         .repartition(shards, "shard")
         .sortWithinPartitions("shard", "turn")
         .select("row.*")

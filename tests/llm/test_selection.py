@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventscope.llm import queries
+from eventscope.llm import mixing, queries
 from eventscope.llm.hamming import nearest_vectors
 from eventscope.llm.importance import fit_ratios, fit_ratios_to, largest, resampled
 from eventscope.llm.main_text import extracted, fit_weights, main_text
@@ -44,6 +44,13 @@ def test_mix_comes_near_its_targets(spark):
     assert draws(documents.limit(0)).collect() == [] and mixed_documents(documents.limit(0)).collect() == []
 
 
+def test_the_mix_follows_the_deal(spark, monkeypatch):
+    documents = spark.createDataFrame([(k, "a b c", "xy"[k % 2]) for k in range(400)], "doc_id long, text string, source string")
+    assert sum(r.copies for r in draws(documents, shards=5).collect()) == 400
+    monkeypatch.setattr(mixing, "split_quotas", lambda quotas, shards, seed: np.array([quotas // 2] + [quotas * 0] * (shards - 1)))
+    assert 150 < sum(r.copies for r in draws(documents, shards=5).collect()) < 250
+
+
 def test_resampling_prefers_the_target(spark):
     rng = random.Random(4)
     rows = [(k, " ".join(rng.choice("red green blue".split() if k % 2 else "xx yy zz".split()) for _ in range(40)), k % 2 == 1 if k % 3 else None) for k in range(400)]
