@@ -236,3 +236,48 @@ def test_a_login_run_across_time_buckets_is_found_once():
     emptied = [drains.results(1, attempts, start, start + 30) for start in (0, 30)]
     counts = [dict(zip(f.first_seq, f.event_count)) for f in emptied if f is not None]
     assert counts == [{0: 3}]
+
+
+def test_layers_cover_every_batch_once():
+    from eventscope.streaming.steps import FAN_IN, layers
+
+    for count in [*range(200), 5000]:
+        covered = [b for level, k in layers(count) for b in range(k * FAN_IN**level, (k + 1) * FAN_IN**level)]
+        assert sorted(covered) == list(range(count))
+        assert len(layers(count)) <= 7 * 5
+
+
+def test_stored_counts_are_merged_as_they_grow(spark, scratch_dir):
+    from eventscope.streaming.steps import StepCounts
+
+    store = StepCounts(os.path.join(scratch_dir, "steps"), "k", "long", 300_000_000)
+    for batch in range(10):
+        counts = spark.createDataFrame([(batch % 2, 288 * (batch % 3), 1)] if batch != 4 else [], "k long, step long, cnt long")
+        store.add(counts, batch)
+        if batch in (7, 9):
+            store.add(counts, batch)  # a replay after a stop
+    read = store.read(spark, 9)
+    totals = {(r.k, r.step): r.n for r in read.groupBy("k", "step").agg(F.sum("cnt").alias("n")).collect()}
+    want = {}
+    for batch in set(range(10)) - {4}:
+        place = (batch % 2, 288 * (batch % 3))
+        want[place] = want.get(place, 0) + 1
+    assert totals == want
+    assert len({os.path.dirname(os.path.dirname(f)) for f in read.inputFiles()}) == 3
+
+
+def test_late_views_count_in_open_windows_and_are_reported(spark, scratch_dir):
+    """Made-up views: after one at 01:00:01, a view at 00:58 misses the window that ended at 01:00 and one of 23:00 all of them."""
+    base = 1_772_409_600
+    stamp = dt.datetime(2026, 3, 2, 2, tzinfo=dt.timezone.utc)
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    for k, times in enumerate(([10, 3601], [58 * 60, -3600], [9 * 3600])):
+        rows = [(0, 10 * k + j, stamp + dt.timedelta(hours=9), f"1,{5 + k},1,pv,{base + t}") for j, t in enumerate(times)]
+        spark.createDataFrame(rows, BEHAVIOR_FEED).coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+        _run(ranking.start_hot_items, spark, folder, "behavior_feed", out, ck)
+    ranked = spark.read.parquet(os.path.join(out, ranking.RANKED))
+    counts = {((r.window_end.timestamp() - base) / 60, r.item_id): r.view_count for r in ranked.collect()}
+    assert counts[60, 5] == 1 and (60, 6) not in counts
+    assert counts[65, 6] == 1 and counts[65, 5] == 1 and counts[115, 6] == 1 and len(counts) == 12 + 12 + 11
+    late = spark.read.parquet(os.path.join(out, ranking.LATE)).orderBy("batch_id").collect()
+    assert [(r.dropped, r.partly) for r in late] == [(0, 0), (1, 1), (0, 0)]
