@@ -22,12 +22,12 @@ from eventscope.operators.topn import top_n_per_window
 from eventscope.operators.windows import duration_micros
 from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
+from eventscope.streaming.late import LATE
 from eventscope.streaming.steps import STEP_DAY, StepCounts, window_counts
 from eventscope.streaming.tables import BATCH_COL, read_table, write_batch
 
 RANKED = "ranked"
 REPORTS = "reports"
-LATE = "late"
 CLOCK = T.StructType([T.StructField(BATCH_COL, T.LongType()), T.StructField("newest", T.LongType())])
 
 

@@ -28,16 +28,20 @@ from eventscope.functions.parsing import epoch_seconds_to_ts
 from eventscope.operators.sequences import BUCKET, HOME, with_time_buckets
 from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
+from eventscope.streaming.late import LateRowLog
 from eventscope.streaming.tables import write_batch
 
 ALERTS = "alerts"
 MATCHES = "matches"
 OUTCOMES = "outcomes"
+SUCCESSES = "successes"
 TIMEOUTS = "timeouts"
 
 #: Seconds of a user's attempts that are decided together; an alert waits for the end of its bucket.
 LOGIN_BUCKET_S = 30
 
+IS_TIMEOUT = "status = 'timeout'"
+
 LOGIN_BUFFER = "event_seq long, ip string, event_type string, event_time long"
 ORDER_BUFFER = "event_seq long, event_type string, event_time long"
 
@@ -279,15 +283,15 @@ def _run(
     processor: StatefulProcessor,
     schema: str,
     out_dir: str,
-    table: str,
+    tables: dict[str, str],
     checkpoint: str,
     trigger: dict | None,
     delay: str,
     max_ahead: str,
-    only: str = "true",
 ) -> StreamJob:
-    """Run ``processor`` per ``keys`` and store its rows that satisfy ``only`` in ``out_dir/table``.
+    """Run ``processor`` per ``keys`` and store its rows below ``out_dir``: in each of ``tables`` those that meet its condition.
 
+    The rows that the watermark dropped are counted in ``out_dir/late``.
     Rows without key or time are ignored and copies count once. Rows stamped more than ``max_ahead`` past their
     ``arrived_at`` (past the clock, where the feed has no such column) are set aside.
     """
@@ -313,9 +317,15 @@ def _run(
     )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(out_dir, table), batch_id)
-
-    main = _start(results.where(only), per_batch, checkpoint, trigger, None)
+        # Results of stateful steps are computed once, however many tables they go to.
+        batch = batch.persist()
+        for table, condition in tables.items():
+            write_batch(batch.where(condition), os.path.join(out_dir, table), batch_id)
+        batch.unpersist()
+
+    late = LateRowLog(events.sparkSession, out_dir)
+    main = _start(results, per_batch, checkpoint, trigger, None)
+    late.follow(main)
     return with_set_aside(main, known.where(ahead), out_dir, checkpoint, trigger)
 
 
@@ -324,7 +334,7 @@ def start_repeated_logins(
     max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """Repeated-login alerts: a user's attempts that one ``gap_s`` event-time timer empties together."""
-    return _run(logins, ["user_id", BUCKET], TimerDrainProcessor(gap_s), ALERT_SCHEMA, out_dir, ALERTS, checkpoint,
+    return _run(logins, ["user_id", BUCKET], TimerDrainProcessor(gap_s), ALERT_SCHEMA, out_dir, {ALERTS: "true"}, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -333,7 +343,7 @@ def start_login_fail_pattern(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """The failure-run pattern matched per user in event-time order."""
-    return _run(logins, ["user_id", BUCKET], FailRunProcessor(times, within_s), MATCH_SCHEMA, out_dir, MATCHES, checkpoint,
+    return _run(logins, ["user_id", BUCKET], FailRunProcessor(times, within_s), MATCH_SCHEMA, out_dir, {MATCHES: "true"}, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -342,7 +352,7 @@ def start_order_outcomes(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """Order success or timeout, a timeout emitted once the watermark passes the deadline."""
-    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, OUTCOMES, checkpoint,
+    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, {OUTCOMES: "true"}, checkpoint,
                 trigger, delay, max_ahead)
 
 
@@ -351,5 +361,15 @@ def start_order_timeouts(
     delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
 ) -> StreamJob:
     """Only the orders not paid in time, in a table of their own."""
-    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, TIMEOUTS, checkpoint,
-                trigger, delay, max_ahead, only="status = 'timeout'")
+    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, {TIMEOUTS: IS_TIMEOUT}, checkpoint,
+                trigger, delay, max_ahead)
+
+
+def start_order_outputs(
+    orders: DataFrame, out_dir: str, checkpoint: str, within_s: int = 900,
+    delay: str = "10 seconds", max_ahead: str = "1 day", trigger: dict | None = None,
+) -> StreamJob:
+    """Both outputs of the order job from one run: orders paid in time, and those that were not."""
+    tables = {SUCCESSES: f"not ({IS_TIMEOUT})", TIMEOUTS: IS_TIMEOUT}
+    return _run(orders, ["order_id"], OrderTimeoutProcessor(within_s), OUTCOME_SCHEMA, out_dir, tables, checkpoint,
+                trigger, delay, max_ahead)

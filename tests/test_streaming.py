@@ -281,3 +281,41 @@ def test_late_views_count_in_open_windows_and_are_reported(spark, scratch_dir):
     assert counts[65, 6] == 1 and counts[65, 5] == 1 and counts[115, 6] == 1 and len(counts) == 12 + 12 + 11
     late = spark.read.parquet(os.path.join(out, ranking.LATE)).orderBy("batch_id").collect()
     assert [(r.dropped, r.partly) for r in late] == [(0, 0), (1, 1), (0, 0)]
+
+
+def test_one_order_run_writes_both_outputs_and_counts_late_rows(spark, scratch_dir):
+    """The creation of order 9 arrives a day late, after one of the next day has moved the watermark."""
+    first = [(0, 1, "create", 1000), (1, 1, "pay", 1060), (2, 2, "create", 1000), (3, 3, "create", 90_000)]
+    second = [(4, 9, "create", 1000), (5, 3, "pay", 90_100), (6, 4, "create", FAR_FUTURE)]
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    for k, part in enumerate((first, second)):
+        spark.createDataFrame(part, ORDER_EVENTS).coalesce(1).write.parquet(os.path.join(folder, f"part-{k}"))
+        _run(stateful.start_order_outputs, spark, folder, "order_events", out, ck)
+    for table, ids in ((stateful.SUCCESSES, [1, 3]), (stateful.TIMEOUTS, [2])):
+        assert sorted(r.order_id for r in spark.read.parquet(os.path.join(out, table)).collect()) == ids
+    late = os.path.join(out, "late")
+    for _ in range(100):  # the count is stored after the micro-batch has ended
+        if os.path.exists(os.path.join(late, "_SUCCESS")):
+            break
+        time.sleep(0.2)
+    assert [r.dropped for r in spark.read.parquet(late).collect()] == [1]
+
+
+def test_timeouts_and_daily_alerts_of_streams_match_batch(spark, scratch_dir):
+    rows = _burst_logins()
+    folder, ck = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "ck")
+    _write_files(spark, rows + [(999, 99, "x", "fail", FAR_FUTURE)], LOGIN_EVENTS, folder)
+    found = []
+    for start, table in ((stateful.start_repeated_logins, stateful.ALERTS), (stateful.start_login_fail_pattern, stateful.MATCHES)):
+        out = os.path.join(scratch_dir, table)
+        _run(start, spark, folder, "login_events", out, os.path.join(ck, table))
+        found.append(spark.read.parquet(os.path.join(out, table)))
+    events = spark.createDataFrame(rows, LOGIN_EVENTS)
+    want = logins.alerts_per_day(logins.repeated_logins_from(events), logins.fail_pattern_from(events))
+    assert sorted(map(tuple, logins.alerts_per_day(*found).collect())) == sorted(map(tuple, want.collect())) != []
+
+    orders_in, out = os.path.join(scratch_dir, "orders"), os.path.join(scratch_dir, "timeouts")
+    events = [(0, 1, "create", 1000), (1, 1, "pay", 1900), (2, 2, "create", 1000), (3, 2, "pay", 1100)]
+    _write_files(spark, events + [(9, 99, "create", FAR_FUTURE)], ORDER_EVENTS, orders_in)
+    _run(stateful.start_order_timeouts, spark, orders_in, "order_events", out, os.path.join(ck, "orders"))
+    assert [r.order_id for r in spark.read.parquet(os.path.join(out, stateful.TIMEOUTS)).collect()] == [1]
