@@ -31,6 +31,7 @@ MISSED = 1e-5
 RING = 1 << 20
 BLOCK_BYTES = 1 << 21
 SLICE = 1 << 13
+LARGE_CLASSES = 1_000
 
 
 def bands_for(percent: int) -> int:
@@ -174,18 +175,25 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     texts = documents.select("doc_id", "text")
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     signed = saved(texts.mapInArrow(_signed(bands_for(percent)), schema))
-    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
+    classes = signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members"))
     firsts = classes.select(F.col("first_id").alias("doc_id")).distinct()
     banded = signed.join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("band")
     candidates = banded.join(crowded, "band", "left_semi").select("doc_id").distinct()
     sets = saved(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingled, "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]))
     group = components(_links(sets, percent)).withColumnRenamed("node", "first_id")
-    named = classes.join(group, "first_id", "left").select("set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
+    named = saved(classes.join(group, "first_id", "left").select("set_a", "set_b", "members", F.coalesce("component", "first_id").alias("component_id")))
+    # Large classes are fewer than LARGE_CLASSES, so their names are broadcast. Their members, and texts without words,
+    # are settled before the others meet their class in a shuffle, where they go by keys of their own.
+    large = named.where(F.col("members") * LARGE_CLASSES > signed.count()).select("set_a", "set_b", F.col("component_id").alias("settled"))
+    settled = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("settled"))
+    alone = F.col("settled").isNotNull() | F.col("doc_id").isNull()
     return (
         signed.drop("bands")
-        .join(named, ["set_a", "set_b"], "left")
-        .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
-        .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id")))
+        .join(F.broadcast(large), ["set_a", "set_b"], "left")
+        .withColumn("settled", settled)
+        .withColumn("set_a", F.when(alone, F.xxhash64("doc_id", F.rand(5))).otherwise(F.col("set_a")))
+        .join(named.drop("members"), ["set_a", "set_b"], "left")
+        .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("settled", "component_id")).alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )

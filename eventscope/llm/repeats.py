@@ -29,6 +29,8 @@ from eventscope.llm.texts import BYTE_CODES, HASH_BASE, binary_column, flat_text
 PIECE = 32
 BLOCK_BYTES = 1 << 18
 MOST_STARTS = 1 << 16
+# Text for each shard, of which a task loads the candidate stretches as a whole.
+SHARD_BYTES = 1 << 26
 
 
 def _sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -162,6 +164,8 @@ def _stretches(length: int, shards: int):
 
 def _starts_of_repeats(length: int):
     def run(table: pa.Table) -> pa.Table:
+        # One column may hold more than 2 GiB, beyond the offsets of Arrow's plain binary type.
+        table = table.set_column(table.schema.get_field_index("stretch"), "stretch", table.column("stretch").cast(pa.large_binary()))
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
         # A row repeated in the input brings its stretches twice; they are one place.
         place = np.column_stack([table.column(c).to_numpy() for c in ("doc_id", "start")])
@@ -220,10 +224,11 @@ def repeated_spans(documents: DataFrame, length: int = 100) -> DataFrame:
     rows without a ``doc_id`` take no part; rows repeated with one ``doc_id`` count as one document.
     """
     spark = documents.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.where("doc_id is not null").select("doc_id", "text", F.xxhash64("text").alias("key"))
     long_enough = texts.where(F.octet_length("text") >= length)
     known = saved(long_enough.select("doc_id", "key", F.octet_length("text").alias("n_bytes"), F.unhex(F.sha2("text", 256)).alias("digest")))
+    measured = known.agg(F.sum("n_bytes").cast("long")).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-measured // SHARD_BYTES))
     firsts = saved(known.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.first("key").alias("key")))
     copies = (
         known.join(firsts.drop("key"), "digest")

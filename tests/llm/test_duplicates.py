@@ -57,6 +57,15 @@ def test_near_duplicates_match_brute_force(spark):
         assert {r.doc_id: tuple(r)[1:] for r in got} == _components(rows, percent)
 
 
+def test_large_classes_and_empty_texts_are_spread(spark):
+    """Made-up rows: one text a thousand times, as many without words, and many small classes."""
+    rows = [(k, "one two three four five six" if k % 3 == 0 else " " if k % 3 == 1 else f"pair {k // 6}") for k in range(3600)]
+    got = {r.doc_id: r.component_id for r in near_duplicates(_documents(spark, rows)).collect()}
+    first = {}
+    for k, text in rows:
+        assert got[k] == (k if text == " " else first.setdefault(text, k))
+
+
 def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates(_documents(spark, [])).collect() == []
     rows = near_duplicates(_documents(spark, [(None, "a b"), (5, "a b"), (5, "a b"), (3, "A b")])).collect()
@@ -89,6 +98,17 @@ def test_repeats_match_brute_force(spark):
     assert texts[50] is None and all((texts[i] or "") == w[3].decode("utf-8", "ignore") for i, w in want.items())
 
 
+def test_many_small_shards_find_the_same_repeats(spark, monkeypatch):
+    from eventscope.llm import repeats
+
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    rows = [(k, "".join(rng.choice("abcdefgh ") for _ in range(200)) + passage) for k in range(30)]
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 100)
+    got = without_repeats(_documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == _cut(rows, 100)
+
+
 def test_repeats_of_odd_rows(spark):
     assert without_repeats(_documents(spark, [])).collect() == []
     text = hashlib.sha256(b"x").hexdigest() * 3
