@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.timefmt import utc_date
-from eventscope.plans import approx, behavior, delays, journeys, logins, orders, publish, quality, traffic
+from eventscope.plans import approx, behavior, delays, journeys, logins, orders, publish, quality, shoppers, traffic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items": behavior.hot_items,
@@ -30,6 +30,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "page_view_events": behavior.page_view_events,
     "ingest_behavior_lines": behavior.ingest_behavior_lines,
     "behavior_quarantine": behavior.behavior_quarantine,
+    "user_retention": shoppers.user_retention,
+    "trending_items": shoppers.trending_items,
+    "suspect_purchases": shoppers.suspect_purchases,
     "visitor_sessions": journeys.visitor_sessions,
     "purchase_journeys": journeys.purchase_journeys,
     "next_item_views": journeys.next_item_views,
