@@ -41,7 +41,12 @@ def test_page_view_filter_reaches_the_scan(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["order_outcomes", "order_timeouts", "unmatched_payments"])
-def test_order_jobs_scan_and_shuffle_once(spark, small_dir, name):
-    plan = _plan(JOBS[name](spark, small_dir))
-    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 1
-    assert plan.count("FileScan") == 1
+def test_order_events_are_dealt_by_order_and_time(spark, small_dir, name):
+    """Only one summary row per order and bucket goes by order alone, and copies are combined before any shuffle."""
+    plan = _plan(JOBS[name](spark, small_dir)).splitlines()
+    for at, line in enumerate(plan):
+        if "Exchange hashpartitioning(order_id" in line and "_bucket" not in line and "event_seq" not in line:
+            assert "HashAggregate(keys=[order_id" in plan[at + 1] and "_bucket" in plan[at + 1]
+        if "Scan parquet" in line:
+            above = [x for x in plan[:at] if "Exchange" in x or "HashAggregate" in x]
+            assert "HashAggregate" in above[-1]
