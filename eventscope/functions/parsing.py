@@ -7,6 +7,8 @@ into ``null`` and the caller decides whether the row is rejected.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +65,29 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(LOG_TIME_TEXT), parsed)
 
 
+def query_parameter(url: Column, path: str, name: str) -> Column:
+    """Value, as written, of the first parameter ``name`` in a URL whose path is exactly ``path``; empty where there is none."""
+    query = F.regexp_extract(url, rf"^{re.escape(path)}\?([^#]*)", 1)
+    return F.regexp_extract(query, rf"(?:^|&){re.escape(name)}(?:=([^&]*))?(?=&|\z)", 1)
+
+
+def decoded_parameter(value: Column) -> Column:
+    """A URL parameter with ``+`` as a space and percent escapes as UTF-8; unchanged where it holds anything that is neither.
+
+    Decoding puts U+FFFD in place of bytes that are no UTF-8, so more of these than were written give a bad value away.
+    """
+    decoded = F.try_url_decode(value)
+    written = F.regexp_count(value, F.lit("\ufffd|(?i:%EF%BF%BD)"))
+    good = ~value.rlike("%(?![0-9A-Fa-f]{2})") & (F.regexp_count(decoded, F.lit("\ufffd")) == written)
+    return F.when(good, decoded).otherwise(value)
+
+
+def search_key(text: Column) -> Column:
+    """Text in one form however it was typed: lower case, single spaces, none around it, accents composed (NFC)."""
+    plain = F.btrim(F.regexp_replace(F.lower(text), r"[ \t\r\n]+", " "))
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), plain, F.lit(False))
+
+
 def _quote(sep: str) -> str:
     """Regex-quote a literal separator for ``split``."""
     return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventscope.functions.timefmt import utc_date
-from eventscope.plans import approx, behavior, delays, journeys, logins, orders, publish, quality, shoppers, traffic
+from eventscope.plans import approx, behavior, delays, journeys, logins, orders, publish, quality, recommendations, shoppers, traffic
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hot_items": behavior.hot_items,
@@ -33,6 +33,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "user_retention": shoppers.user_retention,
     "trending_items": shoppers.trending_items,
     "suspect_purchases": shoppers.suspect_purchases,
+    "personal_recommendations": recommendations.personal_recommendations,
     "visitor_sessions": journeys.visitor_sessions,
     "purchase_journeys": journeys.purchase_journeys,
     "next_item_views": journeys.next_item_views,
@@ -50,6 +51,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "top_traffic_report": traffic.top_traffic_report,
     "ip_request_counts": traffic.ip_request_counts,
     "url_hits_hourly": traffic.url_hits_hourly,
+    "search_terms_daily": traffic.search_terms_daily,
     "top_traffic_ip_approx": approx.top_traffic_ip_approx,
     "distinct_clients_hourly_approx": approx.distinct_clients_hourly_approx,
     "repeated_logins": logins.repeated_logins,

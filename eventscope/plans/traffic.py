@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.functions.timefmt import utc_hour
+from eventscope.functions.parsing import decoded_parameter, query_parameter, search_key
+from eventscope.functions.timefmt import utc_date, utc_hour
 from eventscope.operators import ingest
 from eventscope.operators.report import ranking_report
 from eventscope.operators.windows import sliding_counts, top_n_sliding
@@ -81,3 +82,21 @@ def url_hits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.groupBy(utc_hour(F.col("ts")).alias("hour"), "url", "method").agg(
         F.count(F.lit(1)).alias("request_count")
     )
+
+
+def search_terms_from(lines: DataFrame) -> DataFrame:
+    """Searches and distinct clients per day and term, however the term was typed or encoded.
+
+    Only terms cross the shuffles, not the URLs with their long query strings. Each client's searches for a term are added
+    up before clients are counted, so a popular term is spread over tasks.
+    """
+    requests = ingest.parse_access_log(lines.where(F.col("line").contains(" /search?")), ["log_file", "line_no"]).where("valid")
+    term = search_key(decoded_parameter(query_parameter(F.col("url"), "/search", "q")))
+    searches = requests.select("log_file", "line_no", "ip", utc_date(F.col("ts")).alias("day"), term.alias("term"))
+    per_client = searches.where("term <> ''").distinct().groupBy("day", "term", "ip").agg(F.count(F.lit(1)).alias("searches"))
+    return per_client.groupBy("day", "term").agg(F.sum("searches").alias("searches"), F.count("ip").alias("clients"))
+
+
+def search_terms_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search for: searches and distinct clients per search term and day."""
+    return search_terms_from(access_log_lines(spark, data_dir))

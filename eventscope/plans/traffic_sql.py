@@ -90,3 +90,13 @@ WITH {_REQUESTS}
 SELECT date_trunc('hour', ts) AS hour, url, count(*) AS requests, count(DISTINCT ip) AS clients
 FROM requests GROUP BY ALL
 """
+
+SEARCH_TERMS_DAILY_SQL = f"""
+WITH {_REQUESTS},
+searches AS (SELECT ts::DATE AS day, ip, string_split(string_split(substr(url, 9), '#')[1], '&') AS params FROM requests WHERE url LIKE '/search?%'),
+written AS (SELECT day, ip, substr(list_filter(params, lambda p: p = 'q' OR starts_with(p, 'q='))[1], 3) AS v FROM searches),
+decoded AS (SELECT day, ip, CASE WHEN regexp_matches(v, '%([^0-9A-Fa-f]|.[^0-9A-Fa-f]|.?$)') THEN v
+                                 ELSE coalesce(TRY(url_decode(replace(v, '+', ' '))), v) END AS v FROM written),
+terms AS (SELECT day, ip, nfc_normalize(trim(regexp_replace(lower(v), '[ \\t\\r\\n]+', ' ', 'g'))) AS term FROM decoded)
+SELECT day, term, count(*) AS searches, count(DISTINCT ip) AS clients FROM terms WHERE term <> '' GROUP BY day, term
+"""
