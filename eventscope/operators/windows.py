@@ -3,16 +3,18 @@
 Windows are ``[end - size, end)`` with ``end`` a multiple of ``slide`` since the
 epoch; an event falls in ``size / slide`` windows and empty windows give no row.
 
-Instead of copying every event into each of its windows, events are first counted
-per key and slide step (a partial aggregate that combines on the map side and
-spreads even a very hot key over its time steps); only those per-step counts are
-fanned out to the windows that contain them and summed. The fan-out therefore
-grows with the number of distinct (key, step) pairs, not with the raw event count.
+Instead of copying every event into each of its windows, time is cut into blocks as
+long as a window. The windows that end in a block reach back into the block before it
+and no further, so each event counts in two blocks: one row per key and block holds the
+counts of the slide steps of both, and the windows are sums over neighbouring steps of that row. Counting
+combines on the map side and needs one shuffle; a very hot key is spread over its blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from pyspark.sql import functions as F
 from eventscope.functions.arith import floor_div
 from eventscope.functions.timefmt import MICROS_PER_SECOND
 
+MOST_PLACES = 32
+
 _UNITS = {
     "microsecond": 1,
     "millisecond": 1_000,
@@ -61,6 +65,37 @@ def window_bounds(end_step: Column, size_us: int, slide_us: int) -> tuple[Column
     return F.timestamp_micros(F.try_subtract(end_us, F.lit(size_us))), F.timestamp_micros(end_us)
 
 
+def window_counts(events: DataFrame, ts: str, keys: Sequence[str], span: int, slide_us: int, count_col: str) -> DataFrame:
+    """Count events per key and window of ``span`` slide steps: ``keys..., end_step, count_col``.
+
+    Windows of more than ``MOST_PLACES`` steps would make the rows of blocks too wide: there, the count of each step is
+    copied into the windows that hold it.
+    """
+    if span == 1 or span > MOST_PLACES:
+        steps = step_counts(events, ts, keys, slide_us, count_col)
+        if span == 1:
+            return steps.withColumn("end_step", F.col("step") + 1).drop("step")
+        ends = F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)).alias("end_step")
+        return steps.select(*keys, ends, count_col).groupBy(*keys, "end_step").agg(F.sum(count_col).cast("bigint").alias(count_col))
+    timed = events.where(F.col(ts).isNotNull()).select(*keys, floor_div(F.unix_micros(F.col(ts)), slide_us).alias("step"))
+    own_block = floor_div(F.col("step"), span)
+    # Places 0 to span - 1 of a block's row are the steps of the block before it, the next ones its own.
+    place = (F.col("step") - own_block * span).cast("int")
+    copies = F.array(
+        F.struct(own_block.alias("block"), (place + span).alias("place")), F.struct((own_block + 1).alias("block"), place.alias("place"))
+    )
+    steps = [F.count_if(F.col("place") == k).alias(f"_step_{k}") for k in range(1, 2 * span)]
+    blocks = timed.select(*keys, F.inline(copies)).groupBy(*keys, "block").agg(*steps)
+    windows = [
+        F.struct(
+            (F.col("block") * span + k).alias("end_step"),
+            reduce(add, [F.col(f"_step_{place}") for place in range(k, k + span)]).alias(count_col),
+        )
+        for k in range(1, span + 1)
+    ]
+    return blocks.select(*keys, F.inline(F.array(*windows))).where(F.col(count_col) > 0)
+
+
 def sliding_counts(
     events: DataFrame,
     ts: str,
@@ -78,20 +113,7 @@ def sliding_counts(
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     span = size_us // slide_us
-    per_step = step_counts(events, ts, keys, slide_us, count_col)
-    if span == 1:
-        windows = per_step.withColumn("end_step", F.col("step") + 1).drop("step")
-    else:
-        # A step s lies in the windows ending at steps s+1 .. s+span.
-        windows = (
-            per_step.select(
-                *keys,
-                F.explode(F.sequence(F.col("step") + 1, F.col("step") + span)).alias("end_step"),
-                count_col,
-            )
-            .groupBy(*keys, "end_step")
-            .agg(F.sum(count_col).alias(count_col))
-        )
+    windows = window_counts(events, ts, keys, span, slide_us, count_col)
     start, end = window_bounds(F.col("end_step"), size_us, slide_us)
     return windows.where(start.isNotNull() & end.isNotNull()).select(
         *keys,
@@ -101,13 +123,6 @@ def sliding_counts(
     )
 
 
-def _expand_to_windows(df: DataFrame, span: int) -> DataFrame:
-    """Replace ``step`` by the ``end_step`` of every window that contains it."""
-    return df.withColumn(
-        "end_step", F.explode(F.sequence(F.col("step") + 1, F.col("step") + span))
-    ).drop("step")
-
-
 def top_n_sliding(
     events: DataFrame,
     ts: str,
@@ -123,22 +138,15 @@ def top_n_sliding(
     Returns ``window_start, window_end, partition_by..., rank, key, count_col``;
     ties go to the smaller key.
 
-    Events are counted per slide step first, so only one row per key and step is spread
-    over the windows, and the ranking keeps ``n`` rows per group before its shuffle.
+    The ranking keeps ``n`` rows per group before its shuffle.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     span = size_us // slide_us
     group = list(partition_by)
-    steps = step_counts(events, ts, [*group, key], slide_us)
     start, end = window_bounds(F.col("end_step"), size_us, slide_us)
-    counts = (
-        _expand_to_windows(steps, span)
-        .where(start.isNotNull() & end.isNotNull())
-        .groupBy(*group, key, "end_step")
-        .agg(F.sum("cnt").cast("bigint").alias(count_col))
-    )
+    counts = window_counts(events, ts, [*group, key], span, slide_us, count_col).where(start.isNotNull() & end.isNotNull())
     w = Window.partitionBy(*group, "end_step").orderBy(F.desc(count_col), F.asc(key))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
