@@ -117,28 +117,38 @@ def _nearest_in_shard(projection: np.ndarray, radius: int, nearest: int):
 def usable(embeddings: DataFrame) -> DataFrame:
     """``vec_id, embedding`` without vectors that are null, all zero or hold a null or non-finite number.
 
-    Of vectors of several lengths the most common length stays; of rows with one ``vec_id`` one stays.
+    Of rows with one ``vec_id`` one stays.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    )
-    length = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return rows.where(F.size("embedding") == (length.length if length else 0)).dropDuplicates(["vec_id"])
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
 
 
 def nearest_vectors(embeddings: DataFrame, queries: DataFrame, nearest: int = 20) -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the vectors with the largest inner products, from rank 1.
 
     Both tables hold ``vec_id, embedding``. A query is not its own neighbour; ties go to the smaller ``vec_id``; unusable
-    vectors (see ``usable``) take no part. The rotation and the radius are learned from ``SAMPLE_ROWS`` vectors; all are
-    indexed. Shards of vectors meet blocks of queries, and each pair returns its best.
+    vectors (see ``usable``) take no part. Only vectors of one length have an inner product, so each length that queries
+    have is searched on its own; a table holds one or a few.
     """
     rows, asked = usable(embeddings), usable(queries)
+    length = F.size("embedding")
+    found = embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for size in sorted(r.size for r in asked.select(length.alias("size")).distinct().collect()):
+        found = found.union(_nearest_alike(rows.where(length == size), asked.where(length == size), nearest))
+    return found
+
+
+def _nearest_alike(rows: DataFrame, asked: DataFrame, nearest: int) -> DataFrame:
+    """The search among vectors of one length.
+
+    The rotation and the radius are learned from ``SAMPLE_ROWS`` vectors; all are indexed. Shards of vectors meet blocks of
+    queries, and each pair returns its best.
+    """
     schema = "query_id long, vec_id long, score double"
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
     if not sample.num_rows:
-        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = _matrix(sample.column("embedding"))
     projection = learn_rotation(vectors)
     radius = covering_radius(vectors, projection, nearest)

@@ -195,6 +195,17 @@ def test_nearest_vectors_recall(spark):
     assert nearest_vectors(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_vectors_of_each_length_are_searched(spark):
+    rng = np.random.default_rng(7)
+    vectors = {k: rng.normal(size=3 if k % 7 == 0 else 8) for k in range(200)}
+    frame = spark.createDataFrame([(k, v.tolist(), "x") for k, v in vectors.items()], "vec_id long, embedding array<double>, rank string")
+    got = {(r.query_id, r["rank"]): r.vec_id for r in nearest_vectors(frame, frame.where("vec_id % 20 = 0"), 5).collect()}
+    for query in range(0, 200, 20):
+        alike = [k for k, v in vectors.items() if k != query and len(v) == len(vectors[query])]
+        best = sorted(alike, key=lambda k: (-(vectors[k] @ vectors[query]), k))[:5]
+        assert len(set(best) & {got[query, rank] for rank in range(1, 6)}) >= 4
+
+
 def test_jobs_accept_rows_with_nulls(spark, data_root):
     folder = os.path.join(data_root, "odd")
     documents = queries.table(spark, folder, "documents").count()
