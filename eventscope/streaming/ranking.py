@@ -24,7 +24,7 @@ from eventscope.streaming.ahead import StreamJob, is_ahead, with_set_aside
 from eventscope.streaming.ingest import _start
 from eventscope.streaming.late import LATE
 from eventscope.streaming.steps import STEP_DAY, StepCounts, window_counts
-from eventscope.streaming.tables import BATCH_COL, read_table, write_batch
+from eventscope.streaming.tables import BATCH_COL, one_per_core, read_table, write_batch
 
 RANKED = "ranked"
 REPORTS = "reports"
@@ -67,7 +67,8 @@ def start_ranked_windows(
         spark = batch.sparkSession
         at = F.unix_micros(F.col(ts))
         known = batch.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-        steps = known.groupBy(key, floor_div(at, slide_us).alias("step")).agg(F.count(F.lit(1)).alias("cnt"), F.max(at).alias("newest")).persist()
+        steps = known.groupBy(key, floor_div(at, slide_us).alias("step")).agg(F.count(F.lit(1)).alias("cnt"), F.max(at).alias("newest"))
+        steps = one_per_core(steps).persist()
         before = read_table(spark, clock(batch_id - 1), CLOCK).where(F.col(BATCH_COL) == batch_id - 1).first()
         before = before.newest if before else None
         # Numbers of the last closed window's end before this micro-batch and after it.
@@ -89,7 +90,8 @@ def start_ranked_windows(
         spark.createDataFrame([(batch_id, newest)], CLOCK).write.mode("overwrite").parquet(clock(batch_id))
 
     def rank(counts: DataFrame, batch_id: int) -> None:
-        ranked = top_n_per_window(counts, key, count_col, n).select("window_start", "window_end", "rank", key, count_col).persist()
+        ranked = top_n_per_window(counts, key, count_col, n).select("window_start", "window_end", "rank", key, count_col)
+        ranked = one_per_core(ranked).persist()
         write_batch(ranked, os.path.join(out_dir, RANKED), batch_id)
         if report_time_shift is not None:
             shown = F.col("window_end") + F.expr(f"INTERVAL {report_time_shift}")
