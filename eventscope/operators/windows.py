@@ -7,7 +7,8 @@ Instead of copying every event into each of its windows, time is cut into blocks
 long as a window. The windows that end in a block reach back into the block before it
 and no further, so each event counts in two blocks: one row per key and block holds the
 counts of the slide steps of both, and the windows are sums over neighbouring steps of that row. Counting
-combines on the map side and needs one shuffle; a very hot key is spread over its blocks.
+needs one shuffle, of narrow rows; a very hot key is spread over its blocks. The memory of a task follows from
+``spark.sql.shuffle.partitions``, which should grow with the input.
 """
 
 from __future__ import annotations
@@ -85,7 +86,11 @@ def window_counts(events: DataFrame, ts: str, keys: Sequence[str], span: int, sl
         F.struct(own_block.alias("block"), (place + span).alias("place")), F.struct((own_block + 1).alias("block"), place.alias("place"))
     )
     steps = [F.count_if(F.col("place") == k).alias(f"_step_{k}") for k in range(1, 2 * span)]
-    blocks = timed.select(*keys, F.inline(copies)).groupBy(*keys, "block").agg(*steps)
+    # Blocks are mostly zeros, which compress well: Spark would merge partitions by their shuffled size into tasks whose
+    # windows take many times that memory. A number given here keeps the partitions apart.
+    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = timed.select(*keys, F.inline(copies)).repartition(partitions, *keys, "block")
+    blocks = placed.groupBy(*keys, "block").agg(*steps)
     windows = [
         F.struct(
             (F.col("block") * span + k).alias("end_step"),

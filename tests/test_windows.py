@@ -26,3 +26,10 @@ def test_sliding_counts_equal_brute_force(spark, span):
 def test_window_counts_shuffle_once(spark, small_dir):
     plan = JOBS["item_view_counts"](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_partitions_of_windows_are_not_merged(spark):
+    events = spark.range(2_000).selectExpr("id % 500 as k", "timestamp_seconds(id * 7) as ts")
+    counts = sliding_counts(events, "ts", ["k"], "1 hour", "5 minutes")
+    used = counts.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
