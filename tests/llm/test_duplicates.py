@@ -109,6 +109,13 @@ def test_many_small_shards_find_the_same_repeats(spark, monkeypatch):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == _cut(rows, 100)
 
 
+def test_the_text_of_a_shard_fits_one_suffix_array():
+    from eventscope.llm import repeats
+
+    for n_bytes in (10**8, 10**9, 10**10):
+        assert n_bytes / repeats.shards_for(n_bytes, partitions=8) <= repeats.MAX_BYTES / 2
+
+
 def test_repeats_of_odd_rows(spark):
     assert without_repeats(_documents(spark, [])).collect() == []
     text = hashlib.sha256(b"x").hexdigest() * 3
