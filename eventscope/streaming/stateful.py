@@ -47,7 +47,6 @@ LOGIN_BUCKET_S = 30
 IS_TIMEOUT = "status = 'timeout'"
 
 LOGIN_BUFFER = "user_id long, bucket_start long, event_seq long, ip string, event_type string, event_time long"
-ORDER_BUFFER = "event_seq long, event_type string, event_time long"
 
 ALERT_SCHEMA = (
     "user_id long, drain_time timestamp, event_count long, first_seq long, first_ip string, "
@@ -251,7 +250,7 @@ class OrderTimeoutProcessor(GroupedProcessor):
 
     KEYS = ["order_id"]
     COLUMNS = [*KEYS, "event_seq", "event_type", "event_time"]
-    BUFFER = f"order_id long, {ORDER_BUFFER}"
+    BUFFER = "order_id long, event_seq long, event_type string, event_time long"
     RESULT = ["order_id", "create_seq", "create_time", "deadline", "pay_time", "status"]
     TIMES = ["create_time", "deadline", "pay_time"]
 
@@ -282,30 +281,6 @@ class OrderTimeoutProcessor(GroupedProcessor):
         return out, rest
 
 
-class OrderHistoryProcessor(StatefulProcessor):
-    """Keep every order's events; when new ones arrive, return all of that order's events so far.
-
-    An event seen before is ignored. State grows with the orders, but a micro-batch reads only those it touches.
-    """
-
-    COLUMNS = ["event_seq", "event_type", "event_time"]
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.events = handle.getListState("events", ORDER_BUFFER)
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        known = {r[0]: tuple(r) for r in self.events.get()} if self.events.exists() else {}
-        new = {r[0]: tuple(r) for pdf in rows for r in pdf[self.COLUMNS].itertuples(index=False) if r[0] not in known}
-        if new:
-            self.events.appendList(list(new.values()))
-            every = pd.DataFrame([*known.values(), *new.values()], columns=self.COLUMNS)
-            every.insert(0, "order_id", key[0])
-            yield every
-
-    def close(self) -> None:
-        pass
-
-
 def _run(
     events: DataFrame,
     processor: GroupedProcessor,

@@ -227,6 +227,17 @@ def test_order_upsert_admits_late_and_repeated_events_after_a_restart(spark, scr
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
 
 
+def test_order_upsert_keeps_histories_without_a_call_per_order(spark, scratch_dir):
+    """Spark's own aggregate keeps them: no Python worker asks the state store for each order."""
+    folder, out, ck = (os.path.join(scratch_dir, x) for x in ("in", "out", "ck"))
+    _write_files(spark, [(k, k // 2, "pay" if k % 2 else "create", 1000 + k) for k in range(400)], ORDER_EVENTS, folder)
+    query = upsert.start_order_upsert(feed_files(spark, folder, "order_events"), out, ck, trigger={"availableNow": True})
+    query.awaitTermination()
+    kept = [(o["operatorName"], o["numRowsTotal"]) for o in query.lastProgress["stateOperators"]]
+    assert kept == [("stateStoreSave", 200)]
+    assert spark.read.parquet(os.path.join(out, upsert.RESULT)).where("status = 'success'").count() == 200
+
+
 def test_a_login_run_across_time_buckets_is_found_once():
     """Made-up attempts around second 30, where one bucket ends and the next begins."""
     attempts = [(k, "10.0.0.1", "fail", 27 + k) for k in range(6)]
