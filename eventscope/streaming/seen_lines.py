@@ -37,14 +37,18 @@ def with_numbers(ranges: np.ndarray, numbers: np.ndarray) -> np.ndarray:
 
 
 class SeenLinesProcessor(StatefulProcessor):
-    """Pass on the rows of one block of a file whose line number is new."""
+    """Pass on the rows of one block of a file whose line number is new.
+
+    All ranges of a block are one value of the state: lines that arrive out of order leave thousands of ranges, and the
+    state store takes far longer to pass on as many rows.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.ranges = handle.getListState("ranges", "first long, last long")
+        self.ranges = handle.getValueState("packed_ranges", "ranges binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        stored = [tuple(r) for r in self.ranges.get()] if self.ranges.exists() else []
-        ranges, grown = np.array(stored, np.int64).reshape(-1, 2), False
+        stored = self.ranges.get()
+        ranges, grown = np.frombuffer(stored[0] if stored else b"", "<i8").reshape(-1, 2), False
         for frame in rows:
             frame = frame.drop_duplicates("line_no")
             fresh = frame[~is_seen(ranges, frame["line_no"].to_numpy(np.int64))]
@@ -52,7 +56,7 @@ class SeenLinesProcessor(StatefulProcessor):
                 ranges, grown = with_numbers(ranges, fresh["line_no"].to_numpy(np.int64)), True
                 yield fresh.drop(columns="block")
         if grown:
-            self.ranges.put([(int(a), int(b)) for a, b in ranges])
+            self.ranges.update((ranges.astype("<i8").tobytes(),))
 
     def close(self) -> None:
         pass
@@ -61,7 +65,7 @@ class SeenLinesProcessor(StatefulProcessor):
 def unseen_lines(lines: DataFrame) -> DataFrame:
     """The rows of a stream with ``log_file`` and ``line_no``, each such pair once, whatever its micro-batch.
 
-    Rows without a file or number are ignored. The state holds a row per range of numbers seen, not per line.
+    Rows without a file or number are ignored. The state grows with the ranges of numbers seen, not with the lines.
     """
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema)
     return (

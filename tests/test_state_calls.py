@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pandas as pd
 
-from eventscope.streaming import stateful
+from eventscope.streaming import seen_lines, stateful
 
 
 class Store:
@@ -71,3 +71,30 @@ def test_many_users_take_few_state_calls():
     store, found = _through(stateful.FailRunProcessor(bucket_s=30), rows, 40)
     assert sorted(found.user_id) == list(range(300)) and not store.rows
     assert store.calls < 10
+
+
+class Value:
+    """A value state in memory that counts the rows it is given."""
+
+    def __init__(self):
+        self.value, self.rows = None, 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value, self.rows = value, self.rows + 1
+
+
+def test_lines_out_of_order_take_one_row_of_state():
+    state, processor = Value(), seen_lines.SeenLinesProcessor()
+    processor.init(state)
+    passed = []
+    for numbers in (range(0, 9000, 3), range(0, 9000, 2), range(9000)):
+        lines = pd.DataFrame({"log_file": "a.log", "line_no": list(numbers), "block": 0})
+        passed += [n for found in processor.handleInputRows(("a.log", 0), iter([lines]), None) for n in found.line_no]
+    assert sorted(passed) == list(range(9000))
+    assert state.rows == 3
