@@ -44,7 +44,7 @@ class SeenLinesProcessor(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.ranges = handle.getValueState("packed_ranges", "ranges binary")
+        self.ranges = handle.getValueState("ranges", "ranges binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues: TimerValues) -> Iterator[pd.DataFrame]:
         stored = self.ranges.get()

@@ -11,6 +11,7 @@ checkpointed state store (RocksDB), so they survive restarts.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -46,8 +47,6 @@ LOGIN_BUCKET_S = 30
 
 IS_TIMEOUT = "status = 'timeout'"
 
-LOGIN_BUFFER = "user_id long, bucket_start long, event_seq long, ip string, event_type string, event_time long"
-
 ALERT_SCHEMA = (
     "user_id long, drain_time timestamp, event_count long, first_seq long, first_ip string, "
     "first_event_type string, first_time timestamp"
@@ -111,6 +110,14 @@ class GroupedProcessor(StatefulProcessor):
         self.handle = handle
         self.buffer = handle.getListState("buffer", self.BUFFER)
 
+    def packed(self, events: list[tuple]) -> list[tuple]:
+        """Rows of state that hold ``events``."""
+        return events
+
+    def stored(self) -> list[tuple]:
+        """The events in the state."""
+        return [tuple(e) for e in self.buffer.get()]
+
     def wanted(self, new: pd.DataFrame) -> pd.DataFrame:
         """The new events that can matter."""
         return new
@@ -121,7 +128,7 @@ class GroupedProcessor(StatefulProcessor):
             # A column of whole numbers with gaps comes as floats.
             new = new.assign(event_seq=pd.Series([None if pd.isna(n) else int(n) for n in new["event_seq"]], new.index, object))
             events = list(new.itertuples(index=False, name=None))
-            self.buffer.appendList(events)
+            self.buffer.appendList(self.packed(events))
             self.handle.registerTimer(min(map(self.due_s, events)) * 1000)
         return iter([])
 
@@ -130,7 +137,7 @@ class GroupedProcessor(StatefulProcessor):
     ) -> Iterator[pd.DataFrame]:
         # The first timer of a micro-batch decides everything behind the watermark; another finds nothing due.
         final_s = max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs()) // 1000
-        events = [tuple(e) for e in self.buffer.get()] if self.buffer.exists() else []
+        events = self.stored() if self.buffer.exists() else []
         if not any(self.due_s(e) <= final_s for e in events):
             return
         by_key, results, rest = {}, [], []
@@ -141,7 +148,7 @@ class GroupedProcessor(StatefulProcessor):
             results += found
             rest += [(*one, *event) for event in needed]
         if rest:
-            self.buffer.put(rest)
+            self.buffer.put(self.packed(rest))
             self.handle.registerTimer(min(map(self.due_s, rest)) * 1000)
         else:
             self.buffer.clear()
@@ -158,12 +165,14 @@ class LoginBucketProcessor(GroupedProcessor):
     Attempts near a bucket's edge are also given to the neighbour that needs them (see
     :func:`~eventscope.operators.sequences.with_time_buckets`), so buckets are decided alone and a busy
     account is spread over many groups. A bucket is decided when no attempt that it needs can still arrive.
+
+    The state store converts each row on its own, which takes far longer than to decide an attempt, so a row holds many.
     """
 
     KEYS = ["user_id", "bucket_start"]
     COLUMNS = [*KEYS, "event_seq", "ip", "event_type", "event_time"]
     key_columns = 2
-    BUFFER = LOGIN_BUFFER
+    BUFFER = "attempts string"
     #: Seconds that a result may look back before and ahead after its first attempt.
     back_s = 0
     ahead_s = 0
@@ -171,6 +180,12 @@ class LoginBucketProcessor(GroupedProcessor):
     def __init__(self, bucket_s: int = LOGIN_BUCKET_S):
         self.bucket_s = bucket_s
 
+    def packed(self, events):
+        return [(json.dumps(events),)]
+
+    def stored(self):
+        return [tuple(attempt) for row in self.buffer.get() for attempt in json.loads(row[0])]
+
     def found(self, user, attempts: list[tuple], start: int, end: int) -> list[tuple]:
         """Results for ``attempts`` (by time, then number) that begin in ``[start, end)``."""
         raise NotImplementedError

@@ -73,6 +73,15 @@ def test_many_users_take_few_state_calls():
     assert store.calls < 10
 
 
+def test_many_attempts_take_one_row_of_state():
+    attempts = [(user, 0, user, None, "fail", 5) for user in range(300)]
+    store, found = _through(stateful.FailRunProcessor(bucket_s=30), attempts, 0)
+    assert found is None and len(store.rows) == 1
+    processor = stateful.FailRunProcessor()
+    processor.init(store)
+    assert processor.stored() == attempts
+
+
 class Value:
     """A value state in memory that counts the rows it is given."""
 
