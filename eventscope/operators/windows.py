@@ -7,8 +7,9 @@ Instead of copying every event into each of its windows, time is cut into blocks
 long as a window. The windows that end in a block reach back into the block before it
 and no further, so each event counts in two blocks: one row per key and block holds the
 counts of the slide steps of both, and the windows are sums over neighbouring steps of that row. Counting
-needs one shuffle, of narrow rows; a very hot key is spread over its blocks. The memory of a task follows from
-``spark.sql.shuffle.partitions``, which should grow with the input.
+needs one shuffle, of narrow rows; a very hot key is spread over its blocks. Told how many rows its events come from,
+counting takes as many shuffle partitions as keep the memory of a task level, however large the input. Otherwise that
+memory follows from ``spark.sql.shuffle.partitions``.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from eventscope.functions.arith import floor_div
 from eventscope.functions.timefmt import MICROS_PER_SECOND
 
 MOST_PLACES = 32
+#: Events that one task counts, at a few hundred bytes each.
+TASK_EVENTS = 250_000
 
 _UNITS = {
     "microsecond": 1,
@@ -66,9 +69,13 @@ def window_bounds(end_step: Column, size_us: int, slide_us: int) -> tuple[Column
     return F.timestamp_micros(F.try_subtract(end_us, F.lit(size_us))), F.timestamp_micros(end_us)
 
 
-def window_counts(events: DataFrame, ts: str, keys: Sequence[str], span: int, slide_us: int, count_col: str) -> DataFrame:
+def window_counts(
+    events: DataFrame, ts: str, keys: Sequence[str], span: int, slide_us: int, count_col: str, rows: int = 0
+) -> DataFrame:
     """Count events per key and window of ``span`` slide steps: ``keys..., end_step, count_col``.
 
+    ``rows`` is the most events there can be, such as the rows of the table they come from, where that is known.
+
     Windows of more than ``MOST_PLACES`` steps would make the rows of blocks too wide: there, the count of each step is
     copied into the windows that hold it.
     """
@@ -88,7 +95,7 @@ def window_counts(events: DataFrame, ts: str, keys: Sequence[str], span: int, sl
     steps = [F.count_if(F.col("place") == k).alias(f"_step_{k}") for k in range(1, 2 * span)]
     # Blocks are mostly zeros, which compress well: Spark would merge partitions by their shuffled size into tasks whose
     # windows take many times that memory. A number given here keeps the partitions apart.
-    partitions = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_EVENTS))
     placed = timed.select(*keys, F.inline(copies)).repartition(partitions, *keys, "block")
     blocks = placed.groupBy(*keys, "block").agg(*steps)
     windows = [
@@ -108,17 +115,18 @@ def sliding_counts(
     size: str,
     slide: str,
     count_col: str = "cnt",
+    rows: int = 0,
 ) -> DataFrame:
     """Count events per key and sliding window.
 
     Returns ``keys..., window_start, window_end, count_col`` with one row per key
-    and window holding at least one event.
+    and window holding at least one event. ``rows`` is as in :func:`window_counts`.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
         raise ValueError("window size must be a multiple of the slide")
     span = size_us // slide_us
-    windows = window_counts(events, ts, keys, span, slide_us, count_col)
+    windows = window_counts(events, ts, keys, span, slide_us, count_col, rows)
     start, end = window_bounds(F.col("end_step"), size_us, slide_us)
     return windows.where(start.isNotNull() & end.isNotNull()).select(
         *keys,
@@ -137,13 +145,14 @@ def top_n_sliding(
     n: int = 3,
     count_col: str = "cnt",
     partition_by: Sequence[str] = (),
+    rows: int = 0,
 ) -> DataFrame:
     """Exact top ``n`` keys per sliding window (and optional extra grouping).
 
     Returns ``window_start, window_end, partition_by..., rank, key, count_col``;
     ties go to the smaller key.
 
-    The ranking keeps ``n`` rows per group before its shuffle.
+    The ranking keeps ``n`` rows per group before its shuffle. ``rows`` is as in :func:`window_counts`.
     """
     size_us, slide_us = duration_micros(size), duration_micros(slide)
     if size_us % slide_us:
@@ -151,7 +160,7 @@ def top_n_sliding(
     span = size_us // slide_us
     group = list(partition_by)
     start, end = window_bounds(F.col("end_step"), size_us, slide_us)
-    counts = window_counts(events, ts, [*group, key], span, slide_us, count_col).where(start.isNotNull() & end.isNotNull())
+    counts = window_counts(events, ts, [*group, key], span, slide_us, count_col, rows).where(start.isNotNull() & end.isNotNull())
     w = Window.partitionBy(*group, "end_step").orderBy(F.desc(count_col), F.asc(key))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(

@@ -42,7 +42,7 @@ def ranked_behavior(
     Columns: ``window_start, window_end, [partition_by...], rank, key, count_col``.
     """
     events = ingest.behavior_of(feed, code, keep=[])
-    return top_n_sliding(events, "ts", key, size, slide, n, count_col, partition_by)
+    return top_n_sliding(events, "ts", key, size, slide, n, count_col, partition_by, rows=feed.count())
 
 
 def hot_items(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:

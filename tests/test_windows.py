@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventscope.jobs import JOBS
+from eventscope.operators import windows
 from eventscope.operators.windows import sliding_counts
 
 
@@ -33,3 +34,10 @@ def test_partitions_of_windows_are_not_merged(spark):
     counts = sliding_counts(events, "ts", ["k"], "1 hour", "5 minutes")
     used = counts.select(F.spark_partition_id().alias("p")).distinct().count()
     assert used == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_large_input_is_counted_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(windows, "TASK_EVENTS", 100)
+    events = spark.range(3_000).selectExpr("id % 500 as k", "timestamp_seconds(id * 7) as ts")
+    counts = sliding_counts(events, "ts", ["k"], "1 hour", "5 minutes", rows=3_000)
+    assert counts.select(F.spark_partition_id().alias("p")).distinct().count() == 30
