@@ -85,8 +85,9 @@ def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views of every item in every 1-hour window sliding by 5 minutes."""
-    views = ingest.page_views(behavior_feed(spark, data_dir), keep=[])
-    return sliding_counts(views, "ts", ["item_id"], "1 hour", "5 minutes", "view_count")
+    feed = behavior_feed(spark, data_dir)
+    views = ingest.page_views(feed, keep=[])
+    return sliding_counts(views, "ts", ["item_id"], "1 hour", "5 minutes", "view_count", rows=feed.count())
 
 
 def item_views_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
