@@ -39,7 +39,7 @@ def ranked_requests(
     requests = ingest.access_requests(lines, [key, "ts", "hour_field"])
     if event_time is not None:
         requests = requests.withColumn("ts", event_time)
-    return top_n_sliding(requests, "ts", key, size, slide, n, "request_count")
+    return top_n_sliding(requests, "ts", key, size, slide, n, "request_count", rows=lines.count())
 
 
 def top_traffic_ip(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -72,8 +72,9 @@ def top_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ip_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests of every client IP in every 1-minute window sliding by 5 seconds."""
-    requests = ingest.access_requests(access_log_lines(spark, data_dir), ["ip", "ts"])
-    return sliding_counts(requests, "ts", ["ip"], "1 minute", "5 seconds", "request_count")
+    lines = access_log_lines(spark, data_dir)
+    requests = ingest.access_requests(lines, ["ip", "ts"])
+    return sliding_counts(requests, "ts", ["ip"], "1 minute", "5 seconds", "request_count", rows=lines.count())
 
 
 def url_hits_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
