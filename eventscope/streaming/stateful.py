@@ -110,6 +110,10 @@ class GroupedProcessor(StatefulProcessor):
         self.handle = handle
         self.buffer = handle.getListState("buffer", self.BUFFER)
 
+    def arrived(self, events: list[tuple]) -> list[tuple]:
+        """Rows of state that hold the new ``events`` of a micro-batch."""
+        return self.packed(events)
+
     def packed(self, events: list[tuple]) -> list[tuple]:
         """Rows of state that hold ``events``."""
         return events
@@ -128,7 +132,7 @@ class GroupedProcessor(StatefulProcessor):
             # A column of whole numbers with gaps comes as floats.
             new = new.assign(event_seq=pd.Series([None if pd.isna(n) else int(n) for n in new["event_seq"]], new.index, object))
             events = list(new.itertuples(index=False, name=None))
-            self.buffer.appendList(self.packed(events))
+            self.buffer.appendList(self.arrived(events))
             self.handle.registerTimer(min(map(self.due_s, events)) * 1000)
         return iter([])
 
@@ -261,17 +265,32 @@ class OrderTimeoutProcessor(GroupedProcessor):
     a payment after it (the first such payment decides: ``success`` if before the deadline). A timeout carries
     no payment time. Payments that precede every pending creation and lie behind the watermark can serve
     nobody and are dropped.
+
+    The state store converts each row on its own, so the events that a micro-batch brings are one row, in ``arrived``. The
+    few that are still open after a decision get a row each, by which an open order can be found in the state.
     """
 
     KEYS = ["order_id"]
     COLUMNS = [*KEYS, "event_seq", "event_type", "event_time"]
-    BUFFER = "order_id long, event_seq long, event_type string, event_time long"
+    BUFFER = "order_id long, event_seq long, event_type string, event_time long, arrived string"
     RESULT = ["order_id", "create_seq", "create_time", "deadline", "pay_time", "status"]
     TIMES = ["create_time", "deadline", "pay_time"]
 
     def __init__(self, within_s: int = 900):
         self.within_s = within_s
 
+    def arrived(self, events):
+        return [(None, None, None, None, json.dumps(events))]
+
+    def packed(self, events):
+        return [(*event, None) for event in events]
+
+    def stored(self):
+        events = []
+        for *event, arrived in self.buffer.get():
+            events += [tuple(event)] if arrived is None else map(tuple, json.loads(arrived))
+        return events
+
     def wanted(self, new):
         return new[new["event_type"].isin(["create", "pay"])]
 

@@ -82,6 +82,13 @@ def test_many_attempts_take_one_row_of_state():
     assert processor.stored() == attempts
 
 
+def test_new_orders_take_one_row_of_state():
+    events = [(k, None if k == 3 else k, "create", 1000 + k) for k in range(500)]
+    processor = stateful.OrderTimeoutProcessor(900)
+    store, found = _through(processor, events, 1000)
+    assert found is None and len(store.rows) == 1 and processor.stored() == events
+
+
 class Value:
     """A value state in memory that counts the rows it is given."""
 
